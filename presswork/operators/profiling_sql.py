@@ -53,3 +53,25 @@ MONTHLY_TEMPERATURE_PIVOT_SQL = (
     )
     + " FROM t GROUP BY year"
 )
+
+LAND_MANUFACTURING_SQL = """
+SELECT 'sensor_samples' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM sensor_samples
+UNION ALL SELECT 'unit_inspections', count(*), count(*) FROM unit_inspections
+UNION ALL SELECT 'field_replacements', count(*), count(*) FROM field_replacements
+"""
+
+INGEST_TEXT_SQL = """
+SELECT 'unit_inspections' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM unit_inspections
+"""
+
+INGEST_MANIFEST_SQL = """
+SELECT 'taxi_zones' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM taxi_zones
+UNION ALL SELECT 'rate_codes', count(*), count(*) FROM rate_codes
+UNION ALL SELECT 'payment_types', count(*), count(*) FROM payment_types
+UNION ALL SELECT 'trip_types', count(*), count(*) FROM trip_types
+UNION ALL SELECT 'taxi_vendors', count(*), count(*) FROM taxi_vendors
+"""
+
+INGEST_INCREMENT_SQL = """
+SELECT CAST(ETL_DATE AS DATE) AS load_date, count(*) AS rows FROM sensor_samples GROUP BY 1 ORDER BY 1
+"""

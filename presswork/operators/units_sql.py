@@ -67,3 +67,25 @@ SELECT Run_Number, count(*) AS unit_rows, count(DISTINCT Blanket_Serial_Number)
 FROM unit_inspections WHERE Run_Number IS NOT NULL
 GROUP BY Run_Number ORDER BY unit_rows DESC, Run_Number LIMIT 20
 """
+
+QUALITY_LABEL_DISTRIBUTION_SQL = """
+WITH c AS (
+  SELECT Product, Batch,
+         replace(replace(replace(replace(replace(Parameter_Name, '(name_edited)', ''), ' ', '_'),
+                 '_Median', ''), 'Median', ''), chr(10), '') AS n,
+         SAMPLE_Mean, SAMPLE_Median
+  FROM sensor_samples
+), runs AS (
+  SELECT DISTINCT Product, Batch FROM c
+  WHERE n IS NOT NULL AND ((SAMPLE_Mean IS NOT NULL AND NOT isnan(SAMPLE_Mean))
+        OR (upper(n) LIKE '%_TEMP%' AND SAMPLE_Median IS NOT NULL AND NOT isnan(SAMPLE_Median)))
+), u AS (
+  SELECT BLK_Quality_Status_Flag, Run_Number FROM unit_inspections
+  WHERE Run_Number IS NOT NULL AND BLK_Quality_Status_Flag IS NOT NULL
+    AND BLK_Quality_Status_Flag NOT IN ('2', '99999')
+    AND (contains(Product_Engineering_Name, 'Opal') OR contains(Product_Engineering_Name, 'Cedar')
+         OR contains(Product_Engineering_Name, 'Lumen') OR contains(Product_Engineering_Name, 'Tern'))
+)
+SELECT BLK_Quality_Status_Flag, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM u JOIN runs ON runs.Batch = u.Run_Number GROUP BY 1
+"""

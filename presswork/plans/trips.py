@@ -32,8 +32,13 @@ def enrich_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def materialize_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild ``reports.trips`` in full, partitioned by taxi type, year and month; return it."""
-    return publish(trips(spark, source_dir), "reports", "trips", partition_by=ops.PARTITION_COLUMNS)
+    """Rebuild ``reports.trips`` in full, partitioned by taxi type, year and month; return it.
+
+    The returned table keeps the unified column order (a partitioned table lists its
+    partition columns last).
+    """
+    t = trips(spark, source_dir)
+    return publish(t, "reports", "trips", partition_by=ops.PARTITION_COLUMNS).select(*t.columns)
 
 
 def trips_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
