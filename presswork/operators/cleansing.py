@@ -129,6 +129,8 @@ def column_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> Data
             .count()
         )
     all_names = spark.createDataFrame([(c, i + 1) for i, c in enumerate(cols)], "column_name string, position int")
+    if not parts:
+        return all_names.select("column_name", F.lit(0).cast("bigint").alias("distinct_values"))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
@@ -239,6 +241,8 @@ def treat_outliers(
     masked means; then a single projection applies them all.
     """
     cols = list(features) if features is not None else feature_columns(df, keys)
+    if not cols:
+        return df
     kinds = {r["column_name"]: r["kind"] for r in split_by_cardinality(df, max_levels, features=cols).collect()}
     categorical = [c for c in cols if kinds.get(c) == "categorical"]
     continuous = [c for c in cols if kinds.get(c) == "continuous"]

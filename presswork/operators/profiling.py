@@ -190,7 +190,7 @@ def sample_rows(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataF
     counted = df.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     h = F.xxhash64(*[q(c) for c in cols], F.col("_copy"), F.lit(seed))
-    u = F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
     return copies.where(u < F.lit(fraction)).select(*[q(c) for c in cols])
 
 

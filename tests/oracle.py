@@ -51,6 +51,8 @@ def _norm(v):
         return ("t", v.to_pydatetime().replace(tzinfo=None).isoformat())
     if isinstance(v, datetime.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, datetime.date):
+        return ("t", datetime.datetime.combine(v, datetime.time()).isoformat())
     return ("s", str(v))
 
 
