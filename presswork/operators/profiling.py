@@ -179,18 +179,28 @@ def load_freshness(samples: DataFrame, key: str = "Machine", ts: str = "ETL_DATE
     )
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
+def _uniform(*cols: Column, seed: int) -> Column:
+    """A value in [0, 1) from a 64-bit hash of ``cols`` and the seed."""
+    h = F.xxhash64(*cols, F.lit(seed))
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+
+
+def sample_rows(df: DataFrame, fraction: float = 0.001, seed: int = 42, row_ids: Sequence[str] | None = None) -> DataFrame:
     """Seeded sample without replacement that does not depend on how the data is split.
 
-    Each copy of a row is kept when a hash of the row, its copy number and the seed
-    falls below ``fraction``. Copies are numbered after a map-side combined count of
-    identical rows, so the result is a sub-multiset of the input.
+    With ``row_ids`` (columns that tell copies apart, such as a file name and the row
+    index within the file) each row is kept when a hash of those ids and the seed falls
+    below ``fraction``: no shuffle at all. Without them, identical rows are first
+    counted (map-side combined) and each copy is numbered, so every copy still gets its
+    own draw. ``row_ids`` columns are dropped from the result.
     """
+    if row_ids:
+        keep = _uniform(*[F.col(c) for c in row_ids], seed=seed) < F.lit(fraction)
+        return df.where(keep).drop(*row_ids)
     cols = df.columns
     counted = df.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    h = F.xxhash64(*[q(c) for c in cols], F.col("_copy"), F.lit(seed))
-    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    u = _uniform(*[q(c) for c in cols], F.col("_copy"), seed=seed)
     return copies.where(u < F.lit(fraction)).select(*[q(c) for c in cols])
 
 

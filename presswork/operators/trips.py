@@ -179,13 +179,25 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     return trips.groupBy("taxi_type", "trip_year", "pickup_hour").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+def pickup_in_year(year: int):
+    """Pickups within one calendar year, as a range on the raw timestamp.
+
+    Unlike ``year(pickup_datetime) = year`` the range reaches the Parquet scan as pushed
+    filters, so row groups of other years are skipped.
+    """
+    ts = F.col("pickup_datetime")
+    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return (ts >= lo) & (ts < hi)
+
+
 def top_routes(yellow: DataFrame, zones: DataFrame, year: int = 2016, k: int = 3) -> DataFrame:
     """The ``k`` busiest (pickup zone, drop-off zone) pairs of one year in the raw yellow feed.
 
     Repeated rows count. Zones named ``NV`` or unnamed are left out. The year filter is
     pushed to the scan and the top-k is a single ordered take.
     """
-    rows = yellow.where(F.year("pickup_datetime") == year).select("pickup_location_id", "dropoff_location_id")
+    rows = yellow.where(pickup_in_year(year)).select("pickup_location_id", "dropoff_location_id")
     rows = label_join(rows, zones, F.col("pickup_location_id"), "location_id", {"zone": "pickup_zone"}, "pz")
     rows = label_join(rows, zones, F.col("dropoff_location_id"), "location_id", {"zone": "dropoff_zone"}, "dz")
     named = F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
@@ -202,7 +214,7 @@ def top_routes(yellow: DataFrame, zones: DataFrame, year: int = 2016, k: int = 3
 def hourly_trips(yellow: DataFrame, year: int = 2016) -> DataFrame:
     """Trips per pickup hour of one year in the raw yellow feed (repeats count)."""
     return (
-        yellow.where(F.year("pickup_datetime") == year)
+        yellow.where(pickup_in_year(year))
         .groupBy(F.hour("pickup_datetime").cast("int").alias("pickup_hour"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .orderBy("pickup_hour")

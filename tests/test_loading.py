@@ -129,3 +129,20 @@ def test_sample_is_repeatable_and_a_sub_multiset(spark, sf):
     for r in rows_a:
         counts[r] -= 1
         assert counts[r] >= 0
+
+
+def test_file_row_sample_ignores_task_split(spark, sf):
+    from presswork.plans import profiling as jobs
+
+    a = jobs.sample_rows(spark, sf, 0.05, 7)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        b = jobs.sample_rows(spark, sf, 0.05, 7)
+        rows_b = sorted(str(tuple(r)) for r in b.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows_a = sorted(str(tuple(r)) for r in a.collect())
+    assert rows_a == rows_b
+    n = spark.read.parquet(f"{sf}/sensor_samples.parquet").count()
+    assert abs(len(rows_a) - 0.05 * n) <= 5 * (n * 0.05 * 0.95) ** 0.5
+    assert a.columns == spark.read.parquet(f"{sf}/sensor_samples.parquet").columns
