@@ -54,3 +54,8 @@ def first_matching_label(c: Column | str, rules: Sequence[tuple[str, str]]) -> C
         cond = F.contains(c, F.lit(needle))
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out if out is not None else F.lit(None).cast("string")
+
+
+def normalize_serial(c: Column | str, width: int = 10) -> Column:
+    """Unit serial for matching: surrounding whitespace removed, upper-cased, first ``width`` characters."""
+    return F.left(F.upper(strip_whitespace(c)), F.lit(width))

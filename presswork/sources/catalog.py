@@ -39,6 +39,18 @@ def set_column_comments(spark: SparkSession, name: str, comments: dict[str, str]
             spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{col}` COMMENT '{safe}'")
 
 
+def read_table(spark: SparkSession, name: str, where: str | None = None) -> DataFrame:
+    """Scan a catalog table, optionally restricted (partition filters prune directories)."""
+    df = spark.table(name)
+    return df.where(where) if where else df
+
+
+def reload_table(df: DataFrame, name: str) -> None:
+    """Replace the rows of an existing table, keeping its definition (by column position)."""
+    target = df.sparkSession.table(name).columns
+    df.select(*target).write.insertInto(name, overwrite=True)
+
+
 def analyze_table(spark: SparkSession, name: str) -> None:
     """Refresh the file listing and compute row and size statistics for the optimizer."""
     spark.catalog.refreshTable(name)
