@@ -160,8 +160,9 @@ def install_lifespan(replacements: DataFrame, cap: int = 1_000_000) -> DataFrame
     keyed = replacements.select(
         composite_key("Press_Serial_Number", F.upper(ID)).alias("SN_Key"), "ROR", LIFE
     )
+    # Within one (key, reason) group the distinct non-NULL reasons number 1, or 0 for NULL.
     per_reason = keyed.groupBy("SN_Key", "ROR").agg(
-        F.max(LIFE).alias("_max"), F.count_distinct("ROR").alias("_codes")
+        F.max(LIFE).alias("_max"), F.max(F.when(F.col("ROR").isNotNull(), 1).otherwise(0)).alias("_codes")
     )
     per_key = per_reason.groupBy("SN_Key").agg(
         F.sum("_max").cast("bigint").alias("lifespan"), F.sum("_codes").cast("bigint").alias("ROR_PER_SN")

@@ -113,3 +113,32 @@ SELECT Impact_RowID, Changed_Date_Time,
                 try_strptime(ETL_Date, '%Y-%m-%dT%H:%M:%S.%gZ')) AS etl_ts
 FROM field_replacements
 """
+
+SCALAR_STRINGS_SQL = """
+SELECT Impact_RowID, BLANKETS_ID, left(BLANKETS_ID, 7) AS run_prefix,
+       CAST(length(BLANKETS_ID) AS INTEGER) AS id_length, upper(BLANKETS_ID) AS id_upper,
+       regexp_replace(BLANKETS_ID, '^\\s+|\\s+$', '', 'g') AS id_stripped,
+       CAST(Press_Serial_Number AS VARCHAR) || '|' || upper(BLANKETS_ID) AS install_key,
+       replace(Product_Group, '_GRP', '') AS group_name,
+       CASE WHEN length(BLANKETS_ID) = 13 THEN 'valid' ELSE 'invalid' END AS id_state
+FROM field_replacements
+"""
+
+SCALAR_DATES_SQL = """
+SELECT Impact_RowID, Replacement_DateTime,
+       CAST(year(Replacement_DateTime) AS INTEGER) AS year, CAST(month(Replacement_DateTime) AS INTEGER) AS month,
+       CAST(day(Replacement_DateTime) AS INTEGER) AS day, CAST(hour(Replacement_DateTime) AS INTEGER) AS hour,
+       CAST(minute(Replacement_DateTime) AS INTEGER) AS minute, CAST(second(Replacement_DateTime) AS INTEGER) AS second,
+       lpad(CAST(month(Replacement_DateTime) AS VARCHAR), 2, '0') AS month_key,
+       CAST(Replacement_DateTime AS DATE) AS replacement_day,
+       CAST(Replacement_DateTime AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2029-12-31' AS in_2020s
+FROM field_replacements
+"""
+
+SCALAR_MATH_SQL = """
+SELECT Impact_RowID, Optimized_Lifespan, Lifespan_Guidelines,
+       CASE WHEN Lifespan_Guidelines = 0 THEN NULL ELSE round(Optimized_Lifespan / Lifespan_Guidelines, 2) END AS guideline_ratio,
+       CAST(trunc(Optimized_Lifespan / 1000) AS INTEGER) AS thousands,
+       CAST(Optimized_Lifespan AS BIGINT) - coalesce(DOA_Count, 0) - coalesce(DOP_Count, 0) AS adjusted_lifespan
+FROM field_replacements
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presswork.functions.time import parse_timestamp_ntz
 from presswork.operators import lifespan as ops
+from presswork.operators import scalars
 from presswork.sources.extracts import read_declared
 
 
@@ -80,3 +81,15 @@ def parse_change_times(spark: SparkSession, source_dir: str) -> DataFrame:
         parse_timestamp_ntz("Changed_Date_Time").alias("changed_ts"),
         parse_timestamp_ntz("ETL_Date").alias("etl_ts"),
     )
+
+
+def scalar_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scalars.replacement_text_keys(_replacements(spark, source_dir))
+
+
+def scalar_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scalars.replacement_calendar(_replacements(spark, source_dir))
+
+
+def scalar_math(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scalars.replacement_arithmetic(_replacements(spark, source_dir))

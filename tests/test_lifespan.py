@@ -20,6 +20,9 @@ CASES = [
     ("reuse_histogram", sql.REUSE_HISTOGRAM_SQL, True),
     ("trace_replacements", sql.TRACE_REPLACEMENTS_SQL, False),
     ("parse_change_times", sql.PARSE_CHANGE_TIMES_SQL, False),
+    ("scalar_strings", sql.SCALAR_STRINGS_SQL, False),
+    ("scalar_dates", sql.SCALAR_DATES_SQL, False),
+    ("scalar_math", sql.SCALAR_MATH_SQL, False),
 ]
 
 
