@@ -90,6 +90,24 @@ def drop_sparse_columns(
     return df.select(*[q(c) for c in df.columns if c not in drop])
 
 
+def constant_and_sparse_columns(df: DataFrame, cols: Sequence[str], pct: float = 60) -> list[str]:
+    """Columns that never vary or are at least ``pct`` percent NULL, from one aggregate."""
+    if not cols:
+        return []
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(cols):
+        aggs += [F.min(_clean(c)).alias(f"lo{i}"), F.max(_clean(c)).alias(f"hi{i}"), F.count(_clean(c)).alias(f"v{i}")]
+    row = df.agg(*aggs).first()
+    n = row["n"]
+    out = []
+    for i, c in enumerate(cols):
+        constant = row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"]
+        sparse = bool(n) and (n - row[f"v{i}"]) * 100 >= pct * n
+        if constant or sparse:
+            out.append(c)
+    return out
+
+
 def row_threshold(share: float, n_features: int) -> int:
     """``round-half-up(share * n_features)``, computed in decimal arithmetic."""
     return int((Decimal(str(share)) * n_features).quantize(Decimal(1), rounding=ROUND_HALF_UP))
@@ -212,6 +230,19 @@ def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: found.get(c) for c in cols}
 
 
+def fit_levels_and_modes(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, int], dict[str, float | None]]:
+    """Distinct non-NULL values and the mode (smallest on ties) of each column, from one histogram."""
+    if not cols:
+        return {}, {}
+    hist = long_values(df, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+    stats = hist.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("levels"),
+        F.max(F.struct(F.col("count"), (-F.col("value")).alias("neg"))).alias("b"),
+    ).collect()
+    found = {r["column_name"]: (r["levels"], -r["b"]["neg"]) for r in stats}
+    return ({c: found.get(c, (0, None))[0] for c in cols}, {c: found.get(c, (0, None))[1] for c in cols})
+
+
 def impute_mode(
     df: DataFrame,
     cols: Sequence[str] | None = None,
@@ -237,16 +268,16 @@ def treat_outliers(
 ) -> DataFrame:
     """Categorical columns get their mode; continuous ones are masked, then mean-imputed.
 
-    The mean is taken after masking. Fits: cardinality, modes, quantile bounds and the
-    masked means; then a single projection applies them all.
+    The mean is taken after masking. Fits: cardinality and modes (one histogram pass),
+    quantile bounds and the masked means; then a single projection applies them all.
     """
     cols = list(features) if features is not None else feature_columns(df, keys)
     if not cols:
         return df
-    kinds = {r["column_name"]: r["kind"] for r in split_by_cardinality(df, max_levels, features=cols).collect()}
-    categorical = [c for c in cols if kinds.get(c) == "categorical"]
-    continuous = [c for c in cols if kinds.get(c) == "continuous"]
-    modes = fit_modes(df, categorical)
+    levels, all_modes = fit_levels_and_modes(df, cols)
+    categorical = [c for c in cols if levels[c] <= max_levels]
+    continuous = [c for c in cols if levels[c] > max_levels]
+    modes = {c: all_modes[c] for c in categorical}
     bounds = fit_quantile_bounds(df, continuous, q_low)
     masked_exprs = {c: _mask(c, bounds.get(c)) for c in continuous}
     row = df.agg(*[F.avg(e).alias(f"m{i}") for i, e in enumerate(masked_exprs.values())]).first() if continuous else None

@@ -100,10 +100,11 @@ def build_prepared_features(
     base = quality.select(*ids, label, *[ops.q(c) for c in ops.numeric_columns(quality, (*ids, label))])
     base = cut_lineage(base)
     feats = ops.numeric_columns(base, (*ids, label))
-    step = ops.drop_constant_columns(base, features=feats)
-    feats = [c for c in feats if c in step.columns]
-    step = ops.drop_sparse_columns(step, sparse_pct, features=feats)
-    feats = [c for c in feats if c in step.columns]
+    # Constant and sparse columns come from one aggregate: dropping a column does not
+    # change the NULL share of the others.
+    drop = set(ops.constant_and_sparse_columns(base, feats, sparse_pct))
+    feats = [c for c in feats if c not in drop]
+    step = base.select(*[ops.q(c) for c in base.columns if c not in drop])
     step = cut_lineage(ops.drop_sparse_rows(step, row_share, features=feats))
     step = cut_lineage(ops.treat_outliers(step, q_low, max_levels, features=feats))
     bounds = ops.fit_minmax(step, feats)
