@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the restart status of the report job."""
+"""SQL (DuckDB dialect) stating the results of the restart status of the report job."""
 
 LATEST_STEP_STATUS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM batch_history),

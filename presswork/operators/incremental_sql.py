@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver, change and gold tables of the estimates."""
+"""SQL (DuckDB dialect) stating the results of the silver, change and gold tables of the estimates."""
 
 UPSERT_ESTIMATES_SQL = """
 SELECT date, stock_symbol, analyst, estimated_eps FROM (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the lifespan jobs return.
+"""SQL (DuckDB dialect) stating what the lifespan jobs return.
 
 Each constant reads the raw extracts as tables of the same names. Tests compare the
 Spark jobs with these statements over the same files.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the validation and profiling aggregates."""
+"""SQL (DuckDB dialect) stating the results of the validation and profiling aggregates."""
 
 from presswork.operators.reshape_sql import CLEAN_NAME
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the long feature rows built from sensor samples."""
+"""SQL (DuckDB dialect) stating the results of the long feature rows built from sensor samples."""
 
 CLEAN_NAME = (
     "replace(replace(replace(replace(replace(Parameter_Name, '(name_edited)', ''), ' ', '_'), "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the unified trips table and its reports."""
+"""SQL (DuckDB dialect) stating the results of the unified trips table and its reports."""
 
 _MONTHS_SHORT = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
 _MONTHS_FULL = (

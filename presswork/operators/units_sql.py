@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the unit grading jobs return."""
+"""SQL (DuckDB dialect) stating what the unit grading jobs return."""
 
 GOOD_UNITS_SQL = """
 SELECT Run_Number, Blanket_Serial_Number, Blanket_Legacy_Part_Nr, Product_Engineering_Name

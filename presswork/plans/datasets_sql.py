@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fixed columns of the certified data sets.
+"""SQL (DuckDB dialect) stating the results of the fixed columns of the certified data sets.
 
 The feature columns depend on the data; these statements state every other column,
 row for row, and the tests check the feature values against a brute-force pivot.

@@ -10,7 +10,7 @@ from presswork.plans import trips as trip_jobs
 from tests.oracle import assert_same
 
 
-def test_latest_status_matches_reference_sql(spark, sf):
+def test_latest_status_matches_sql(spark, sf):
     assert_same(batch_job.latest_step_status(spark, sf), audit_sql.LATEST_STEP_STATUS_SQL, sf)
 
 

@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, statement):
+def test_matches_sql(spark, sf, name, statement):
     assert_same(getattr(jobs, name)(spark, sf), statement, sf)
 
 
@@ -36,7 +36,7 @@ PROFILE_CASES = [
 
 
 @pytest.mark.parametrize("name,statement", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
-def test_profiling_matches_reference_sql(spark, sf, name, statement):
+def test_profiling_matches_sql(spark, sf, name, statement):
     assert_same(getattr(profiling_jobs, name)(spark, sf), statement, sf)
 
 

@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,statement,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, statement, ordered):
+def test_matches_sql(spark, sf, name, statement, ordered):
     assert_same(getattr(jobs, name)(spark, sf), statement, sf, ordered=ordered)
 
 

@@ -96,7 +96,7 @@ def test_land_manufacturing_and_inventory(spark, tiny):
 
 def test_encryption_round_trip(spark, tiny):
     df = spark.read.parquet(f"{tiny}/field_replacements.parquet").select("Impact_RowID", "Customer_Name", "End_User_Code")
-    key = bytes(range(32))
+    key = bytes(range(32))  # a made-up key for the test
     enc = protect.encrypt_columns(df, protect.CUSTOMER_COLUMNS, key)
     assert dict(enc.dtypes)["Customer_Name"] == "binary"
     back = protect.decrypt_columns(enc, protect.CUSTOMER_COLUMNS, key)
