@@ -82,6 +82,36 @@ def melt_conditional(
     return _melt(samples, (("SAMPLE_Mean", "_Mean"), ("SAMPLE_Median", "_Median")), median_pattern, keys)
 
 
+def _valued(c: str):
+    v = F.col(c).cast("double")
+    return v.isNotNull() & ~F.isnan(v)
+
+
+def conditional_feature_names(samples: DataFrame, median_pattern: str = MEDIAN_NAME_PATTERN) -> list[str]:
+    """Feature names ``melt_conditional`` would produce, found from the raw samples.
+
+    One aggregate per cleaned parameter name (combined map-side, so each task sends at
+    most one row per name), instead of de-duplicating the long rows twice. Names equal
+    ignoring case are returned once, in their smallest spelling.
+    """
+    name = clean_parameter_name("Parameter_Name")
+    rows = (
+        samples.where(name.isNotNull())
+        .groupBy(name.alias("n"))
+        .agg(
+            F.max(_valued("SAMPLE_Mean")).alias("has_mean"),
+            F.max(_valued("SAMPLE_Median") & F.upper(name).like(median_pattern)).alias("has_median"),
+        )
+        .collect()
+    )
+    found = [r["n"] + "_Mean" for r in rows if r["has_mean"]] + [r["n"] + "_Median" for r in rows if r["has_median"]]
+    canon: dict[str, str] = {}
+    for f in found:
+        key = f.upper()
+        canon[key] = min(canon.get(key, f), f)
+    return sorted(canon.values())
+
+
 def canonical_feature_names(long: DataFrame, col: str = "Parameter") -> dict[str, str]:
     """Map of upper-cased feature name to its smallest spelling.
 

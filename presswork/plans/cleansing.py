@@ -24,7 +24,8 @@ LABEL = "BLK_Quality_Status_Flag"
 def wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pivoted run features with constant columns kept, materialised for multi-pass fits."""
     samples = read_declared(spark, source_dir, "sensor_samples")
-    return cut_lineage(reshape.pivot_features(reshape.melt_conditional(samples)))
+    names = reshape.conditional_feature_names(samples)
+    return cut_lineage(reshape.pivot_features(reshape.melt_conditional(samples), features=names))
 
 
 def column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def wide_features(
     pivot is checkpointed and constant columns are found in one aggregate.
     """
     long = reshape.melt_conditional(sensor_samples)
-    wide = reshape.pivot_features(long, features=features)
+    names = features if features is not None else reshape.conditional_feature_names(sensor_samples)
+    wide = reshape.pivot_features(long, features=names)
     if keep is not None:
         wanted = [c for c in wide.columns if c in set(keep)]
         return wide.select("Product", "Batch", *[f"`{c}`" for c in wanted])
@@ -67,4 +68,5 @@ def melt_conditional(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pivot_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide features with constant columns kept (the input of the cleansing jobs)."""
-    return reshape.pivot_features(reshape.melt_conditional(samples(spark, source_dir)))
+    s = samples(spark, source_dir)
+    return reshape.pivot_features(reshape.melt_conditional(s), features=reshape.conditional_feature_names(s))

@@ -22,6 +22,15 @@ def trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.unified_trips(*feeds)
 
 
+def trips_input(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """The trips the reports read: a published trips table when named, else built from the feeds.
+
+    Reading the published table lets year and month filters prune its partitions and
+    skips re-running the de-duplication and labelling.
+    """
+    return spark.table(table) if table else trips(spark, source_dir)
+
+
 def union_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.union_feeds(read_declared(spark, source_dir, "yellow_trips"), read_declared(spark, source_dir, "green_trips"))
 
@@ -41,44 +50,45 @@ def materialize_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(t, "reports", "trips", partition_by=ops.PARTITION_COLUMNS).select(*t.columns)
 
 
-def trips_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.trips_by_type(trips(spark, source_dir))
+def trips_by_type(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.trips_by_type(trips_input(spark, source_dir, table))
 
 
-def revenue_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.revenue_by_type(trips(spark, source_dir))
+def revenue_by_type(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.revenue_by_type(trips_input(spark, source_dir, table))
 
 
-def revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.revenue_share(trips(spark, source_dir))
+def revenue_share(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.revenue_share(trips_input(spark, source_dir, table))
 
 
-def trip_trend(spark: SparkSession, source_dir: str, first: int = 2014, last: int = 2017) -> DataFrame:
-    return ops.trip_trend(trips(spark, source_dir), first, last)
+def trip_trend(spark: SparkSession, source_dir: str, first: int = 2014, last: int = 2017,
+               table: str | None = None) -> DataFrame:
+    return ops.trip_trend(trips_input(spark, source_dir, table), first, last)
 
 
-def monthly_trips(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
-    return ops.monthly_trips(trips(spark, source_dir), year)
+def monthly_trips(spark: SparkSession, source_dir: str, year: int = 2016, table: str | None = None) -> DataFrame:
+    return ops.monthly_trips(trips_input(spark, source_dir, table), year)
 
 
-def avg_distance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.avg_distance(trips(spark, source_dir))
+def avg_distance(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.avg_distance(trips_input(spark, source_dir, table))
 
 
-def avg_amount(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.avg_amount(trips(spark, source_dir))
+def avg_amount(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.avg_amount(trips_input(spark, source_dir, table))
 
 
-def tipless_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.tipless_trips(trips(spark, source_dir))
+def tipless_trips(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.tipless_trips(trips_input(spark, source_dir, table))
 
 
-def no_charge_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.no_charge_trips(trips(spark, source_dir))
+def no_charge_trips(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.no_charge_trips(trips_input(spark, source_dir, table))
 
 
-def trips_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.trips_by_payment(trips(spark, source_dir))
+def trips_by_payment(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return ops.trips_by_payment(trips_input(spark, source_dir, table))
 
 
 def top_routes(spark: SparkSession, source_dir: str, year: int = 2016, k: int = 3) -> DataFrame:

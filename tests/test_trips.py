@@ -55,3 +55,12 @@ def test_repeat_in_one_feed_kept_across_feeds(spark):
     assert sorted(r["taxi_type"] for r in out) == ["green", "yellow"]
     y = [r for r in out if r["taxi_type"] == "yellow"][0]
     assert y["ehail_fee"] == 0.0 and y["trip_type"] == 0
+
+
+def test_reports_from_published_table(spark, sf):
+    jobs.materialize_trips(spark, sf)
+    got = jobs.monthly_trips(spark, sf, table="reports.trips")
+    assert_same(got, sql.MONTHLY_TRIPS_SQL, sf, ordered=True)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trip_year" in plan
+    assert_same(jobs.trips_by_payment(spark, sf, table="reports.trips"), sql.TRIPS_BY_PAYMENT_SQL, sf)
