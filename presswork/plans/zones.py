@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from presswork.session import work_root
@@ -27,11 +29,14 @@ def zone_path(spark: SparkSession, zone: str, name: str) -> str:
 def publish(df: DataFrame, zone: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as external table ``<zone>.<name>`` (replacing it) and return it read back.
 
-    Reading the written table back cuts the lineage: later steps and retries start
-    from the files, not from the raw extracts.
+    Each publication goes to a new version folder and the table is re-pointed at it,
+    so readers of the previous version are never cut off mid-read and a failed write
+    leaves the previous table intact. Reading the written table back cuts the lineage:
+    later steps and retries start from the files, not from the raw extracts.
     """
     spark = df.sparkSession
     ensure_database(spark, zone)
     table = f"{zone}.{name}"
-    save_table(df, table, zone_path(spark, zone, name), partition_by=partition_by)
+    path = f"{zone_path(spark, zone, name)}/version={uuid.uuid4().hex[:12]}"
+    save_table(df, table, path, partition_by=partition_by)
     return spark.table(table)

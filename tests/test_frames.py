@@ -41,3 +41,13 @@ def test_table_helpers(spark):
     assert spark.table("scratch.t").count() == 3
     frames.publish_view(spark.table("scratch.t"), "t_view")
     assert spark.sql("SELECT count(*) AS n FROM t_view").first()["n"] == 3
+
+
+def test_republish_keeps_earlier_readers(spark):
+    from presswork.plans.zones import publish
+
+    first = publish(spark.createDataFrame([(1,)], "x int"), "scratch", "versions")
+    second = publish(spark.createDataFrame([(2,), (3,)], "x int"), "scratch", "versions")
+    assert [r["x"] for r in first.collect()] == [1]
+    assert sorted(r["x"] for r in second.collect()) == [2, 3]
+    assert sorted(r["x"] for r in spark.table("scratch.versions").collect()) == [2, 3]
