@@ -5,6 +5,7 @@ from presswork.functions.text import (
     clean_parameter_name,
     composite_key,
     first_matching_label,
+    normalize_serial,
     prefix,
     strip_whitespace,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "first_matching_label",
     "month_period",
     "nan_to_null",
+    "normalize_serial",
     "parse_timestamp_ntz",
     "prefix",
     "strip_whitespace",
