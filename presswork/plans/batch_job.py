@@ -107,6 +107,12 @@ def run_report_job(
     return out.orderBy("batch_step_time", "batch_step_id")
 
 
+def job_outcome(audit_rows: DataFrame) -> str | None:
+    """The job's outcome: the status of the last audit row the run appended."""
+    last = audit_rows.orderBy(F.desc("batch_step_time"), F.desc("batch_step_id")).first()
+    return last["batch_step_status"] if last else None
+
+
 def append_audit_events(
     spark: SparkSession,
     history_path: str,

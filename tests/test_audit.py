@@ -55,6 +55,7 @@ def test_report_job_runs_both_steps_and_restarts(spark, tiny):
     assert [(r["batch_step_id"], r["batch_step_status"]) for r in out] == [
         (1, "Started"), (1, "Completed"), (2, "Started"), (2, "Completed")]
     assert {r["batch_id"] for r in out} == {2}
+    assert batch_job.job_outcome(spark.createDataFrame(out, audit.HISTORY_SCHEMA)) == "Completed"
     assert spark.table("reports.trips_by_year").count() > 0
     # A stopped batch: step 1 completed, step 2 only started. The restart runs step 2 only.
     t = datetime.datetime(2024, 2, 1)
