@@ -4,7 +4,6 @@ import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from presswork.operators import incremental as inc
 from presswork.plans import medallion
