@@ -146,3 +146,25 @@ def test_file_row_sample_ignores_task_split(spark, sf):
     n = spark.read.parquet(f"{sf}/sensor_samples.parquet").count()
     assert abs(len(rows_a) - 0.05 * n) <= 5 * (n * 0.05 * 0.95) ** 0.5
     assert a.columns == spark.read.parquet(f"{sf}/sensor_samples.parquet").columns
+
+
+def test_inferred_text_and_delimited_export(spark):
+    from presswork.sources.extracts import read_delimited
+    from presswork.sources.writers import write_delimited
+
+    df = spark.createDataFrame([(1, "a|b", 2.5), (2, None, None)], "id int, s string, x double")
+    out = _new_dir("pipe")
+    write_delimited(df, out, sep="|")
+    back = read_delimited(spark, out, schema=None, sep="|")
+    assert dict(back.dtypes) == {"id": "int", "s": "string", "x": "double"}
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_reload_table_keeps_definition(spark, tiny):
+    from presswork.sources.catalog import reload_table
+
+    df = spark.read.parquet(f"{tiny}/trip_types.parquet")
+    ingest.land(df, "landing.trip_types_reload", _new_dir("tt"))
+    reload_table(df.limit(1), "landing.trip_types_reload")
+    assert spark.table("landing.trip_types_reload").count() == 1
+    assert spark.table("landing.trip_types_reload").columns == df.columns
