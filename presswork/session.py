@@ -64,3 +64,22 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def sizing(input_bytes: int, target_partition_mb: int = 128, cores: int | None = None) -> dict[str, str]:
+    """Suggested settings so that scan splits and shuffle partitions fit executor memory.
+
+    Scan splits of ``target_partition_mb``; an initial shuffle partition count of about
+    one partition per target size of input (at least twice the cores, at most 100,000),
+    which adaptive execution then coalesces to its advisory size; skew-join splitting on.
+    Apply them with ``scoped_conf`` around a job, or set them when creating the session.
+    """
+    target = target_partition_mb * 2**20
+    partitions = max(2 * (cores or 1), min(100_000, -(-input_bytes // target)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

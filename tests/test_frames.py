@@ -51,3 +51,16 @@ def test_republish_keeps_earlier_readers(spark):
     assert [r["x"] for r in first.collect()] == [1]
     assert sorted(r["x"] for r in second.collect()) == [2, 3]
     assert sorted(r["x"] for r in spark.table("scratch.versions").collect()) == [2, 3]
+
+
+def test_sizing_and_scoped_settings(spark):
+    from presswork.session import scoped_conf, sizing
+
+    big = sizing(100 * 2**40, cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    small = sizing(10 * 2**20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": small["spark.sql.shuffle.partitions"]}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
