@@ -68,6 +68,8 @@ def test_incremental_gold_equals_full_recompute(spark, rows):
     store = medallion.EstimateStore(spark, tempfile.mkdtemp(prefix="presswork-prop-"))
     medallion.run_increments(store, df)
     gold = {(r["date"], r["stock_symbol"]): r["consensus_eps"] for r in store.gold().collect()}
+    refreshed = medallion.refresh_gold(spark, df, tempfile.mkdtemp(prefix="presswork-prop-"))
+    assert sorted(map(str, refreshed.collect())) == sorted(map(str, store.gold().collect()))
     final = _python_snapshots(rows)[max(r[0] for r in rows)]
     groups = {}
     for (d, s, _), v in final.items():
