@@ -45,7 +45,7 @@ def _python_snapshots(rows):
 def test_change_history_equals_snapshot_diffs(spark, rows):
     df = _frame(spark, rows)
     got = sorted(
-        (r["date"], r["stock_symbol"], r["analyst"], r["estimated_eps"], r["_change_type"], r["_commit_version"])
+        str((r["date"], r["stock_symbol"], r["analyst"], r["estimated_eps"], r["_change_type"], r["_commit_version"]))
         for r in inc.change_history(df, KEYS, ("estimated_eps",), "batch_no", ("entry_id",)).collect()
     )
     snaps = _python_snapshots(rows)
@@ -58,7 +58,7 @@ def test_change_history_equals_snapshot_diffs(spark, rows):
             elif before[k] != v:
                 want += [(*k, before[k], "update_preimage", b), (*k, v, "update_postimage", b)]
         before = after
-    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert got == sorted(map(str, want))
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
