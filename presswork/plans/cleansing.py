@@ -91,15 +91,18 @@ def build_prepared_features(
     row_share: float = 0.4,
     q_low: float = 0.005,
     max_levels: int = 5,
+    checkpoint_input: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Model-ready features: the whole cleansing chain, returning ``(prepared, bounds)``.
 
     Features are the DOUBLE columns. Steps: drop constant and sparse columns, drop
     sparse rows, mask outliers and impute, then min-max scale fitted on this data.
-    Lineage is cut before the fits so that each pass reads materialised rows.
+    Lineage is cut before the fits so that each pass reads materialised rows; pass
+    ``checkpoint_input=False`` when ``quality`` is already a scan of written files.
     """
     base = quality.select(*ids, label, *[ops.q(c) for c in ops.numeric_columns(quality, (*ids, label))])
-    base = cut_lineage(base)
+    if checkpoint_input:
+        base = cut_lineage(base)
     feats = ops.numeric_columns(base, (*ids, label))
     # Constant and sparse columns come from one aggregate: dropping a column does not
     # change the NULL share of the others.
@@ -107,7 +110,8 @@ def build_prepared_features(
     feats = [c for c in feats if c not in drop]
     step = base.select(*[ops.q(c) for c in base.columns if c not in drop])
     step = cut_lineage(ops.drop_sparse_rows(step, row_share, features=feats))
-    step = cut_lineage(ops.treat_outliers(step, q_low, max_levels, features=feats))
+    # The treatment is one projection over the checkpointed rows: cheap to evaluate twice.
+    step = ops.treat_outliers(step, q_low, max_levels, features=feats)
     bounds = ops.fit_minmax(step, feats)
     prepared = ops.apply_minmax(step, bounds)
     return prepared.select(*ids, label, *[ops.q(c) for c in feats]), bounds
@@ -116,6 +120,6 @@ def build_prepared_features(
 def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``certified.prepared_features`` and ``certified.feature_bounds``; return the features."""
     quality = datasets.quality_dataset(spark, source_dir)
-    prepared, bounds = build_prepared_features(quality)
+    prepared, bounds = build_prepared_features(quality, checkpoint_input=False)
     publish(bounds, "certified", "feature_bounds")
     return publish(prepared.withColumn(LABEL, F.col(LABEL)), "certified", "prepared_features")
