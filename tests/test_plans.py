@@ -41,3 +41,39 @@ def test_lookups_are_broadcast(spark, tiny):
 def test_projection_is_pruned(spark, tiny):
     plan = plan_of(units.run_yield(spark, tiny))
     assert "ReadSchema: struct<Run_Number:string,Blanket_SEQ_NR:string,BLK_Quality_Status_Flag:string>" in plan
+
+
+def test_hot_run_is_split_and_exact(spark):
+    """One run holds a third of the events: the stats join is split, the median stays exact."""
+    from pyspark.sql import functions as F
+
+    from presswork.operators import lifespan as ops
+    from presswork.session import scoped_conf
+
+    n = 60000
+    base = spark.range(n).select(
+        F.col("id").alias("Impact_RowID"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOTRUN0")).otherwise(
+            F.format_string("R%06d", (F.col("id") % 2000).cast("int"))).alias("_run"),
+        (F.col("id") % 997).cast("int").alias("Optimized_Lifespan"),
+    )
+    events = base.select(
+        "Impact_RowID",
+        F.concat("_run", F.lpad((F.col("Impact_RowID") % 1000).cast("string"), 6, "0")).alias("BLANKETS_ID"),
+        "Optimized_Lifespan",
+        *[F.lit(None).cast("string").alias(c) for c in ops.EVENT_COLUMNS if c != "Optimized_Lifespan"],
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with scoped_conf(spark, settings):
+        out = ops.attach_run_stats(events)
+        rows = out.where(F.col("Run_Number") == "HOTRUN0").select("Median_Lifespan_Per_Run", "Count_Blankets_Per_Run").distinct().collect()
+        out.collect()
+        assert "SortMergeJoin(skew=true)" in plan_of(out)
+    hot = sorted(i % 997 for i in range(0, n, 3))
+    assert [(r[0], r[1]) for r in rows] == [(hot[(len(hot) + 1) // 2 - 1], len(hot))]
