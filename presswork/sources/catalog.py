@@ -24,8 +24,15 @@ def register_table(
     """Drop and re-create an external table over existing files, with comments."""
     if "." in name:
         ensure_database(spark, name.split(".")[0])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, description=comment)
+    new_schema = spark.read.format(fmt).load(path).schema
+    if not partitioned and spark.catalog.tableExists(name) and spark.table(name).schema == new_schema:
+        # Same layout: re-point the table in place, so readers never find it missing.
+        safe = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{safe}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source=fmt, description=comment)
     if partitioned:
         spark.catalog.recoverPartitions(name)
     set_column_comments(spark, name, column_comments or {})
