@@ -29,25 +29,22 @@ def work_root(spark: SparkSession) -> str:
     return ckpt.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: point it at the shared work folder if unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark) + "/checkpoints")
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder under the work root for one run of a job."""
     return f"{work_root(spark)}/presswork/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in a new folder of the shared work area and read it back.
 
-    Used between the fit and apply passes of multi-pass jobs so that a lost executor
-    recomputes from the checkpoint, not from the raw extracts.
+    Used between the fit and apply passes of multi-pass jobs: later passes, and any
+    recomputation after a lost executor, start from these files instead of the raw
+    extracts. Unlike an unpersisted ``checkpoint()``, the rows are computed once, and
+    the later passes read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 @contextlib.contextmanager
