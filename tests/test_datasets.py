@@ -75,3 +75,23 @@ def test_null_report_counts(spark):
     assert got == {"x": (2, 3, pytest.approx(2 / 3)), "s": (1, 3, pytest.approx(1 / 3))}
     empty = profiling.null_report(df.limit(0)).collect()
     assert all(r["null_share"] == 0 for r in empty)
+
+
+def test_run_under_two_products_doubles_events(spark):
+    from presswork.operators import lifespan as lifespan_ops
+    from presswork.sources import schemas
+    from presswork.sources.extracts import conform
+
+    samples = conform(spark.createDataFrame(
+        [("P1", "RUN0001", "OVEN_TEMP", 1.0), ("P2", "RUN0001", "OVEN_TEMP", 3.0), ("P1", "RUN0002", "OVEN_TEMP", 5.0)],
+        "Product string, Batch string, Parameter_Name string, SAMPLE_Mean float"), schemas.SENSOR_SAMPLES)
+    units = conform(spark.createDataFrame(
+        [("RUN0001", "RUN0001001", "1", "1")], "Run_Number string, Blanket_Serial_Number string, Blanket_SEQ_NR string, "
+        "BLK_Quality_Status_Flag string"), schemas.UNIT_INSPECTIONS)
+    events = conform(spark.createDataFrame(
+        [(7, "RUN0001001000", 100)], "Impact_RowID bigint, BLANKETS_ID string, Optimized_Lifespan int"),
+        schemas.FIELD_REPLACEMENTS)
+    out = datasets.build_lifespan_dataset(samples, units, events).collect()
+    assert sorted((r["Product"], r["OVEN_TEMP_Mean"], r["Yield"]) for r in out) == [("P1", 1.0, 1.0), ("P2", 3.0, 1.0)]
+    assert {r["Optimized_Lifespan"] for r in out} == {100}
+    assert set(lifespan_ops.STAT_COLUMNS) <= set(out[0].asDict())
