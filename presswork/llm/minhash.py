@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from presswork.llm.columns import small_side
 from presswork.llm.components import connected_components
 from presswork.llm.textblock import LOWER, blocks, byte_class, mix, span_hashes, windows, word_spans
 from presswork.session import cut_lineage
@@ -252,6 +253,24 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, its other columns as they were.
+
+    The row with the smallest id stays; of rows repeated whole, one does. Texts without words
+    all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col)
+    special = small_side(
+        found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        .agg(F.max("chosen").alias("_stays"), F.count("*").alias("_rows"), F.max("n_shingles").alias("_size"))
+        .where("_size > 0 and (not _stays or _rows > 1)")
+    )
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(f"`{text_col}`") == F.col("_hash"))
+    joined = docs.join(special, same, "left")
+    repeated = joined.where("_stays").dropDuplicates(["_id", "_hash"])
+    return joined.where("_hash is null").unionByName(repeated).drop("_id", "_hash", "_stays", "_rows", "_size")
+
+
 def group_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     found = near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
