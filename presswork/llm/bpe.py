@@ -26,7 +26,7 @@ _SPACE, _LETTER, _NUMBER, _OTHER, _SPECIAL = range(5)
 _SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 _NONE = np.int64(1) << np.int64(62)
 #: Distinct words whose ids a task remembers, about 50 bytes each.
-_KNOWN_WORDS = 2_000_000
+_KNOWN_WORDS = 500_000
 #: Characters normalised and split at a time.
 _BLOCK = 1 << 19
 

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from presswork.llm.textblock import blocks
 from presswork.session import cut_lineage
 
+#: Bytes of text computed and sent back at a time, which bounds a worker's memory.
+SLICE = 1 << 21
+
 
 def with_text_columns(
     docs: DataFrame,
@@ -37,7 +41,9 @@ def with_text_columns(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *compute(batch.column(width))], names=names)
+            for first, _, offsets in blocks(batch.column(width), SLICE):
+                part = batch.slice(first, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays([*part.columns[:width], *compute(part.column(width))], names=names)
 
     return inputs.mapInArrow(work, schema)
 
