@@ -19,6 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswork.session import cut_lineage
+
 RankFn = Callable[[Column], Column]
 
 
@@ -49,6 +51,8 @@ def values_at_ranks(
         .repartitionByRange(p, *[F.col(g) for g in groups], F.col(value))
         .withColumn("_pid", F.spark_partition_id())
     )
+    # Both uses below must see the same slices, so the numbered histogram is written once.
+    hist = cut_lineage(hist, "histogram")
     slices = hist.groupBy(*groups, "_pid").agg(F.sum("_cnt").alias("_pcnt"))
     by_group = Window.partitionBy(*groups)
     slices = slices.select(

@@ -44,9 +44,7 @@ def wide_features(
 def run_features(spark: SparkSession, source_dir: str, features: Sequence[str] | None = None) -> DataFrame:
     """Publish ``loading.run_features`` and the raw/cleaned name pairs; return the feature table."""
     s = samples(spark, source_dir)
-    write_delimited(
-        reshape.parameter_name_audit(s), zone_path(spark, "loading", "parameter_names"), sep="\t"
-    )
+    export_name_pairs(s)
     return publish(wide_features(s, features=features), "loading", "run_features")
 
 
@@ -54,8 +52,15 @@ def normalize_parameter_names(spark: SparkSession, source_dir: str) -> DataFrame
     return reshape.normalize_parameter_names(samples(spark, source_dir))
 
 
+def export_name_pairs(sensor_samples: DataFrame) -> DataFrame:
+    """Write the raw and cleaned name pairs as tab-separated text in the loading zone, and return them."""
+    pairs = reshape.parameter_name_audit(sensor_samples)
+    write_delimited(pairs, zone_path(pairs.sparkSession, "loading", "parameter_names"), sep="\t")
+    return pairs
+
+
 def parameter_name_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reshape.parameter_name_audit(samples(spark, source_dir))
+    return export_name_pairs(samples(spark, source_dir))
 
 
 def melt_statistics(spark: SparkSession, source_dir: str) -> DataFrame:

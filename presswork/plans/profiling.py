@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presswork.operators import profiling as ops
 from presswork.sources import schemas
-from presswork.sources.extracts import conform, extract_path, read_declared
+from presswork.sources.extracts import read_declared
 
 MANUFACTURING_EXTRACTS = ("sensor_samples", "unit_inspections", "field_replacements")
 
@@ -31,15 +31,8 @@ def load_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, source_dir: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
-    """Seeded sample of sensor samples; each row's draw hashes its file name and row index.
-
-    The file metadata identifies every copy of a repeated row, so the sample needs no
-    shuffle and is the same however the files are split into tasks.
-    """
-    raw = spark.read.parquet(extract_path(source_dir, "sensor_samples"))
-    ids = raw.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    rows = conform(ids, schemas.SENSOR_SAMPLES + ", _file string, _row bigint")
-    return ops.sample_rows(rows, fraction, seed, row_ids=("_file", "_row"))
+    """Seeded sample of sensor samples; each row's draw hashes its content and copy number."""
+    return ops.sample_rows(read_declared(spark, source_dir, "sensor_samples"), fraction, seed)
 
 
 def period_and_duration(spark: SparkSession, source_dir: str) -> DataFrame:

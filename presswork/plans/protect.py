@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from presswork.operators import protect
@@ -13,9 +11,11 @@ KEY_CONF = "presswork.encryption.key"
 
 
 def column_key(spark: SparkSession) -> bytes:
-    """The 32-byte key from ``presswork.encryption.key`` (hex), or a fresh random key."""
+    """The 32-byte key from ``presswork.encryption.key`` (hex); without one nothing could be restored."""
     hex_key = spark.conf.get(KEY_CONF, None)
-    return bytes.fromhex(hex_key) if hex_key else os.urandom(32)
+    if not hex_key:
+        raise ValueError(f"pass a key or set {KEY_CONF}")
+    return bytes.fromhex(hex_key)
 
 
 def encrypt_columns(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:

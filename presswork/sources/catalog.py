@@ -6,12 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def ensure_database(spark: SparkSession, db: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
+def _layout(schema: StructType) -> list[tuple[str, str]]:
+    """Names and types of the columns, without comments."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -25,7 +31,7 @@ def register_table(
     if "." in name:
         ensure_database(spark, name.split(".")[0])
     new_schema = spark.read.format(fmt).load(path).schema
-    if not partitioned and spark.catalog.tableExists(name) and spark.table(name).schema == new_schema:
+    if not partitioned and spark.catalog.tableExists(name) and _layout(spark.table(name).schema) == _layout(new_schema):
         # Same layout: re-point the table in place, so readers never find it missing.
         safe = path.replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{safe}'")

@@ -80,31 +80,27 @@ def ingest_increment(extract: DataFrame, dest: str, load_col: str = "ETL_DATE")
     """Land an extract beside the history, partitioned by the date of ``load_col``.
 
     Dynamic partition overwrite replaces only the load dates the extract carries; other
-    dates stay. The extract's load-date range and row count are observed during the
-    write and checked against the landed partitions. Returns rows per landed load date
-    within that range.
+    dates stay. Rows without a load date are refused before anything is written. Returns
+    rows per load date of the extract, and raises if the landed partitions hold others.
     """
     spark = extract.sparkSession
     staged = extract.withColumn("load_date", F.to_date(F.col(load_col)))
-    obs = Observation(f"increment_{uuid.uuid4().hex[:8]}")
-    staged = staged.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.min("load_date").alias("first"),
-        F.max("load_date").alias("last"),
-        F.count_if(F.col("load_date").isNull()).alias("undated"),
-    )
+    per_date = {r["load_date"]: r["rows"] for r in staged.groupBy("load_date").agg(F.count("*").alias("rows")).collect()}
+    if None in per_date:
+        raise ValueError(f"{per_date[None]} rows without a load date")
+    schema = "load_date date, rows bigint"
+    if not per_date:
+        return spark.createDataFrame([], schema)
     staged.hint("rebalance", "load_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("load_date").parquet(dest)
-    m = obs.get
-    if m["undated"]:
-        raise ValueError(f"{m['undated']} rows without a load date")
-    landed = spark.read.parquet(dest)
-    if m["rows"] == 0:
-        return landed.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows")).limit(0)
-    in_range = landed.where(F.col("load_date").between(F.lit(m["first"]), F.lit(m["last"])))
-    counts = in_range.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.orderBy("load_date")
+    landed = (
+        spark.read.parquet(dest).where(F.col("load_date").isin(list(per_date)))
+        .groupBy("load_date").agg(F.count("*").alias("rows"))
+    )
+    found = {r["load_date"]: r["rows"] for r in landed.collect()}
+    if found != per_date:
+        raise RuntimeError(f"the extract has {per_date}, but {found} landed")
+    return spark.createDataFrame(sorted(found.items()), schema)
 
 
 def promote(spark: SparkSession, df: DataFrame, name: str, dest_root: str, db: str = "landing",

@@ -8,25 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.sources.catalog import register_table
+
 # Parquet size relative to the same data as delimited text, used to size output files.
 PARQUET_TO_TEXT_RATIO = 0.19
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write or replace a Parquet data set."""
-    df.write.mode(mode).parquet(path)
-
-
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Directory-partitioned Parquet write.
-
-    A rebalance on the partition columns lets adaptive execution split a large
-    partition value over several writer tasks and merge small ones, instead of one
-    task per value.
-    """
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "overwrite") -> None:
     """Export as CSV or TSV text."""
     df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
@@ -63,18 +50,24 @@ def save_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write and register a catalog table; external when ``path`` is given."""
+    """Write and register a catalog table; external when ``path`` is given.
+
+    An external table is written first, to a folder that its readers do not use yet, and
+    re-pointed afterwards, so a failed write leaves the old rows in place.
+    """
     w = df.write.format(fmt).mode(mode)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
         w = df.write.format(fmt).mode(mode).partitionBy(*partition_by)
     if path:
-        w = w.option("path", path)
-    w.saveAsTable(name)
+        w.save(path)
+        register_table(df.sparkSession, name, path, fmt, partitioned=bool(partition_by))
+    else:
+        w.saveAsTable(name)
 
 
 def append_table(df: DataFrame, name: str) -> None:
-    """Append rows to an existing table by column position, in the table's column order."""
+    """Append rows to an existing table by column name, in the table's column order."""
     spark = df.sparkSession
     target = spark.table(name).columns
     df.select(*target).write.insertInto(name, overwrite=False)
