@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.columns import small_side, with_text_columns
@@ -14,17 +14,17 @@ from presswork.session import cut_lineage
 _LINE = byte_class(b"\n")
 _WORD = byte_class(b" \t\n\x0b\x0c\r")
 
-_CHUNKS = "chunks array<struct<hash:long,start:int,length:int>>"
+_CHUNKS = "chunks array<struct<hash:long,start:int,length:int,lines:int,words:int>>"
 
 
-def chunk_lines(texts: pa.Array, window: int, divisor: int, min_lines: int, min_words: int) -> list[pa.Array]:
-    """Chunks of every text that are long enough to count, as hash, first character and length.
+def chunk_lines(texts: pa.Array, window: int, divisor: int) -> list[pa.Array]:
+    """Chunks of every text, as hash, first character, length and numbers of lines and words.
 
     Lines are the non-empty runs between line feeds. A rolling hash covers the hashes of the
     last ``window`` lines of a text; a chunk ends after a line where ``divisor`` divides it.
     As boundaries depend on these lines alone, inserted or removed lines shift no others.
     """
-    firsts, hashes, begins, lengths = [np.zeros(1, dtype=np.int64)], [], [], []
+    firsts, hashes, sizes = [np.zeros(1, dtype=np.int64)], [], []
     for _, data, offsets in blocks(texts):
         starts, ends, bounds = word_spans(data, offsets, _LINE)
         lines = span_hashes(data, starts, ends)
@@ -38,21 +38,33 @@ def chunk_lines(texts: pa.Array, window: int, divisor: int, min_lines: int, min_
         tail = np.flatnonzero(last)
         head = np.concatenate([[0], tail[:-1] + 1])[: len(tail)]
         words = np.searchsorted(word_spans(data, offsets, _WORD)[0], np.stack([starts[head], ends[tail]]))
-        good = (tail - head + 1 >= min_lines) | (words[1] - words[0] >= min_words)
-        head, tail = head[good], tail[good]
         points = np.zeros(len(data) + 1, dtype=np.int64)
         np.cumsum((data & 0xC0) != 0x80, out=points[1:])
         owner = np.searchsorted(bounds, head, side="right") - 1
         hashes.append(span_hashes(data, starts[head], ends[tail]))
-        begins.append(points[starts[head]] - points[offsets[owner]])
-        lengths.append(points[ends[tail]] - points[starts[head]])
+        begin = points[starts[head]]
+        sizes.append(np.stack([begin - points[offsets[owner]], points[ends[tail]] - begin, tail - head + 1, words[1] - words[0]]))
         firsts.append(np.searchsorted(head, bounds[1:]) + firsts[-1][-1])
-    flat = lambda parts, kind: pa.array(np.concatenate([*parts, np.zeros(0, dtype=kind)]).astype(kind))
-    fields = pa.StructArray.from_arrays(
-        [pa.array(np.concatenate([*hashes, np.zeros(0, dtype=np.uint64)]).view(np.int64)), flat(begins, np.int32), flat(lengths, np.int32)],
-        names=["hash", "start", "length"],
+    numbers = np.concatenate([np.zeros((4, 0), dtype=np.int64), *sizes], axis=1).astype(np.int32)
+    chunks = pa.StructArray.from_arrays(
+        [pa.array(np.concatenate([np.zeros(0, dtype=np.uint64), *hashes]).view(np.int64)), *map(pa.array, numbers)],
+        names=["hash", "start", "length", "lines", "words"],
     )
-    return [pa.ListArray.from_arrays(flat(firsts, np.int32), fields)]
+    return [pa.ListArray.from_arrays(pa.array(np.concatenate(firsts).astype(np.int32)), chunks)]
+
+
+def _runs(parts: str) -> Column:
+    """Chunks that follow one another, put together."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.element_at(done, -1)
+        follows = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["at"] + 1 == part["at"])
+        run = lambda start, lines, words: F.array(F.struct(
+            part["at"].alias("at"), start.alias("start"), (part["start"] + part["length"]).alias("end"), lines.alias("lines"), words.alias("words")))
+        longer = F.concat(F.slice(done, 1, F.size(done) - 1), run(last["start"], last["lines"] + part["lines"], last["words"] + part["words"]))
+        return F.when(follows, longer).otherwise(F.concat(done, run(part["start"], part["lines"], part["words"])))
+
+    return F.aggregate(parts, F.from_json(F.lit("[]"), "array<struct<at:int,start:int,end:int,lines:int,words:int>>"), add)
 
 
 def _same(a: DataFrame, b: DataFrame):
@@ -66,13 +78,14 @@ def repeated_passages(
     source = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.xxhash64(f"`{text_col}`").alias("text_hash")
     )
-    cut = lambda texts: chunk_lines(texts, window, divisor, min_lines, min_words)
+    cut = lambda texts: chunk_lines(texts, window, divisor)
     chunks = cut_lineage(
-        with_text_columns(source, "text", _CHUNKS, cut, ["id", "text_hash"]).select("id", "text_hash", F.inline("chunks")), "chunks"
+        with_text_columns(source, "text", _CHUNKS, cut, ["id", "text_hash"]).select("id", "text_hash", F.posexplode("chunks").alias("at", "chunk"))
+        .select("id", "text_hash", "at", "chunk.*"), "chunks"
     )
     often = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = chunks.join(often, "hash", "left_semi")
-    per_doc = small_side(suspects.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "length")).alias("parts")), 200_000)
+    per_doc = small_side(suspects.groupBy("id", "text_hash").agg(F.collect_set(F.struct("at", "start", "length", "lines", "words")).alias("parts")), 200_000)
     passages = cut_lineage(
         source.join(per_doc, _same(source, per_doc))
         .select(source["id"], source["text_hash"], "text", F.explode("parts").alias("part"))
@@ -82,12 +95,14 @@ def repeated_passages(
     )
     place = F.struct(F.isnull("id").alias("no_id"), "id", "text_hash", "part.start")
     first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (
-        passages.join(first, "passage")
-        .where(place != F.col("first"))
-        .groupBy("id", "text_hash")
-        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    again = (
+        passages.join(first, "passage").where(place != F.col("first"))
+        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     )
+    runs = F.filter(_runs("parts"), lambda r: (r["lines"] >= min_lines) | (r["words"] >= min_words))
+    return again.select(
+        "id", "text_hash", F.transform(runs, lambda r: F.struct(r["start"].alias("start"), (r["end"] - r["start"]).alias("length"))).alias("parts")
+    ).where(F.size("parts") > 0)
 
 
 def remove_repeated_passages(
@@ -101,9 +116,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut passages out of every text that stand elsewhere too; the first place of each keeps it.
 
-    A passage is a content-defined chunk of at least ``min_lines`` lines, or of ``min_words``
-    words. Hashes find chunks that may repeat; they count as repeated only if their characters
-    are equal. The first place is the one with the smallest id, then text hash, then position.
+    Hashes find content-defined chunks of lines that may repeat; they count as repeated only if
+    their characters are equal. Repeated chunks that follow one another are one passage, which
+    goes if it has at least ``min_lines`` lines or ``min_words`` words. The first place is the one with the smallest id, then text hash, then position.
 
     Returns ``docs`` with the shortened text and a column ``removed``, the spans cut out
     (``start`` and ``length`` in characters of the old text); null where nothing was.

@@ -104,7 +104,7 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndar
     n = len(hashes)
     total = np.zeros(n, dtype=np.uint64)
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)
-    for j in range(width):
+    for j in range(min(width, n)):
         factor = np.uint64(pow(_BASE, 2 * j + 3, 1 << 64))
         part = hashes[j:] * factor
         if j:
