@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,17 @@ from presswork.session import cut_lineage
 
 #: Bytes of text computed and sent back at a time, which bounds a worker's memory.
 SLICE = 1 << 21
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` rows at a time to Python workers in this session.
+
+    The default of 10,000 is made for narrow rows; as many long texts would need several
+    hundred megabytes in each worker.
+    """
+    if int(spark.conf.get(_BATCH_ROWS)) > rows:
+        spark.conf.set(_BATCH_ROWS, rows)
 
 
 def with_text_columns(
@@ -38,12 +49,14 @@ def with_text_columns(
         docs[f"`{text_col}`"].cast("string").alias("text"),
     )
     width = len(kept)
+    limit_batches(docs.sparkSession)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, offsets in blocks(batch.column(width), SLICE):
                 part = batch.slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *compute(part.column(width))], names=names)
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(work, schema)
 

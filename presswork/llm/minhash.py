@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from presswork.llm.columns import small_side
+from presswork.llm.columns import limit_batches, small_side
 from presswork.llm.components import connected_components
 from presswork.llm.textblock import LOWER, blocks, byte_class, mix, span_hashes, windows, word_spans
 from presswork.session import cut_lineage
@@ -88,7 +88,9 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
                     + [pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))],
                     names=names,
                 )
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(sign, schema)
 
 
