@@ -57,5 +57,6 @@ def first_matching_label(c: Column | str, rules: Sequence[tuple[str, str]]) -> C
 
 
 def normalize_serial(c: Column | str, width: int = 10) -> Column:
-    """Unit serial for matching: surrounding whitespace removed, upper-cased, first ``width`` characters."""
-    return F.left(F.upper(strip_whitespace(c)), F.lit(width))
+    """Unit serial for matching: surrounding white space of any kind removed, upper-cased, first ``width`` characters."""
+    bare = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
+    return F.left(F.upper(bare), F.lit(width))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswork.functions.text import composite_key, prefix
+from presswork.functions.text import composite_key, normalize_serial, prefix
 from presswork.operators.ranks import exact_median
 
 ID = "BLANKETS_ID"
@@ -224,3 +224,22 @@ def trace_replacements(replacements: DataFrame, inspections: DataFrame) -> DataF
     return events.join(units, events["_serial"] == units["Blanket_Serial_Number"]).select(
         "Impact_RowID", ID, "Blanket_Serial_Number", "Run_Number", "BLK_Quality_Status_Flag", LIFE
     )
+
+
+def trace_normalized_serials(replacements: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Every replacement with the graded units whose serial is the same but for case and padding.
+
+    ``match`` tells an ``exact`` serial from a ``normalised`` one; a replacement without a
+    unit stays once, as ``none``. Serials that are blank match nothing.
+    """
+    units = (
+        inspections.select("Run_Number", "Blanket_Serial_Number", "BLK_Quality_Status_Flag").distinct()
+        .withColumn("_unit", normalize_serial("Blanket_Serial_Number"))
+        .where(F.col("_unit") != "")
+    )
+    events = replacements.select("Impact_RowID", ID, LIFE, normalize_serial(ID).alias("Serial_Number"))
+    same = F.left(ID, F.lit(SERIAL_WIDTH)) == F.col("Blanket_Serial_Number")
+    return events.join(units, F.col("Serial_Number") == F.col("_unit"), "left").select(
+        "Impact_RowID", ID, "Serial_Number", "Run_Number", "BLK_Quality_Status_Flag", LIFE,
+        F.when(F.isnull("_unit"), "none").when(same, "exact").otherwise("normalised").alias("match"),
+    )

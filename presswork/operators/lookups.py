@@ -1,23 +1,10 @@
-"""Joins to small code lookups, broadcast only behind a row-count check."""
+"""Joins to code lookups; Spark broadcasts those whose size in bytes allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task; larger ones are joined by shuffle.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def label_join(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: str, labels: dict[str, str],
                prefix: str) -> DataFrame:
     """Left-join ``labels`` (lookup column -> output name) of the lookup row whose key equals ``key``.
@@ -25,5 +12,5 @@ def label_join(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: str, l
     Keys are de-duplicated on the lookup side, so the row count of ``df`` never changes.
     """
     small = lookup.select(F.col(lookup_key).alias(f"{prefix}_k"), *[F.col(c).alias(o) for c, o in labels.items()])
-    small = bounded(small.dropDuplicates([f"{prefix}_k"]))
+    small = small.dropDuplicates([f"{prefix}_k"])
     return df.join(small, key == F.col(f"{prefix}_k"), "left").drop(f"{prefix}_k")

@@ -219,17 +219,16 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 def monthly_temperature_pivot(samples: DataFrame, name_contains: str = "TEMP") -> DataFrame:
     """Per year, monthly averages of high (maximum) and low (minimum) temperature readings.
 
-    A tagged union of high and low rows is pivoted on ``month_tag`` into 24 DECIMAL(4,1)
-    cells, in one aggregate.
+    Each sample gives a high and a low row, pivoted by month into 24 DECIMAL(4,1) cells, in
+    one scan and one aggregate.
     """
     temps = samples.where(F.contains(F.upper(clean_parameter_name("Parameter_Name")), F.lit(name_contains)))
-    base = temps.select(F.year("SAMPLE_Date").alias("year"), F.month("SAMPLE_Date").alias("_m"),
-                        "SAMPLE_Maximum", "SAMPLE_Minimum")
-    month_name = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.col("_m"))
-    high = base.select("year", F.concat(month_name, F.lit("_high")).alias("cell"),
-                       nan_to_null(F.col("SAMPLE_Maximum").cast("double")).alias("v"))
-    low = base.select("year", F.concat(month_name, F.lit("_low")).alias("cell"),
-                      nan_to_null(F.col("SAMPLE_Minimum").cast("double")).alias("v"))
+    readings = temps.select(
+        F.year("SAMPLE_Date").alias("year"),
+        F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month("SAMPLE_Date")).alias("_month"),
+        nan_to_null(F.col("SAMPLE_Maximum").cast("double")).alias("high"),
+        nan_to_null(F.col("SAMPLE_Minimum").cast("double")).alias("low"),
+    ).unpivot(["year", "_month"], ["high", "low"], "_side", "v")
     cells = [f"{m}_{hl}" for m in MONTHS for hl in ("high", "low")]
-    wide = high.unionByName(low).groupBy("year").pivot("cell", cells).agg(F.avg("v"))
+    wide = readings.withColumn("cell", F.concat_ws("_", "_month", "_side")).groupBy("year").pivot("cell", cells).agg(F.avg("v"))
     return wide.select("year", *[F.col(c).try_cast("decimal(4,1)").alias(c) for c in cells])

@@ -129,9 +129,14 @@ def revenue_share(trips: DataFrame) -> DataFrame:
     return rev.withColumn("share", F.col("revenue") / F.sum("revenue").over(Window.partitionBy()))
 
 
+def in_years(first: int, last: int):
+    """Trips of these years: the partition column prunes folders, the pickup range row groups."""
+    return F.col("trip_year").between(first, last) & pickup_in_years(first, last)
+
+
 def trip_trend(trips: DataFrame, first: int = 2014, last: int = 2017) -> DataFrame:
     return (
-        trips.where(F.col("trip_year").between(first, last))
+        trips.where(in_years(first, last))
         .groupBy("taxi_type", "trip_year")
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .orderBy("taxi_type", "trip_year")
@@ -140,7 +145,7 @@ def trip_trend(trips: DataFrame, first: int = 2014, last: int = 2017) -> DataFra
 
 def monthly_trips(trips: DataFrame, year: int = 2016) -> DataFrame:
     return (
-        trips.where(F.col("trip_year") == year)
+        trips.where(in_years(year, year))
         .groupBy("taxi_type", "trip_month")
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .orderBy("taxi_type", "trip_month")
@@ -179,15 +184,15 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     return trips.groupBy("taxi_type", "trip_year", "pickup_hour").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
-def pickup_in_year(year: int):
-    """Pickups within one calendar year, as a range on the raw timestamp.
+def pickup_in_years(first: int, last: int):
+    """Pickups from one calendar year to another, both included, as a range on the raw timestamp.
 
-    Unlike ``year(pickup_datetime) = year`` the range reaches the Parquet scan as pushed
+    Unlike a comparison of ``year(pickup_datetime)`` the range reaches the Parquet scan as pushed
     filters, so row groups of other years are skipped.
     """
     ts = F.col("pickup_datetime")
-    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    lo = F.make_timestamp_ntz(F.lit(first), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    hi = F.make_timestamp_ntz(F.lit(last + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     return (ts >= lo) & (ts < hi)
 
 
@@ -197,7 +202,7 @@ def top_routes(yellow: DataFrame, zones: DataFrame, year: int = 2016, k: int = 3
     Repeated rows count. Zones named ``NV`` or unnamed are left out. The year filter is
     pushed to the scan and the top-k is a single ordered take.
     """
-    rows = yellow.where(pickup_in_year(year)).select("pickup_location_id", "dropoff_location_id")
+    rows = yellow.where(pickup_in_years(year, year)).select("pickup_location_id", "dropoff_location_id")
     rows = label_join(rows, zones, F.col("pickup_location_id"), "location_id", {"zone": "pickup_zone"}, "pz")
     rows = label_join(rows, zones, F.col("dropoff_location_id"), "location_id", {"zone": "dropoff_zone"}, "dz")
     named = F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
@@ -214,7 +219,7 @@ def top_routes(yellow: DataFrame, zones: DataFrame, year: int = 2016, k: int = 3
 def hourly_trips(yellow: DataFrame, year: int = 2016) -> DataFrame:
     """Trips per pickup hour of one year in the raw yellow feed (repeats count)."""
     return (
-        yellow.where(pickup_in_year(year))
+        yellow.where(pickup_in_years(year, year))
         .groupBy(F.hour("pickup_datetime").cast("int").alias("pickup_hour"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .orderBy("pickup_hour")

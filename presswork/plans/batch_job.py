@@ -2,7 +2,8 @@
 
 Step 1 exports trips per taxi type and year, step 2 trips per type, year and pickup
 hour. Each step logs ``Started``, runs under a time limit, and logs ``Completed`` or
-``Failed``; step 2 runs only after step 1 completed. Reports replace a database table
+``Failed``; step 2 runs only after step 1 completed. A step that is late leaves the old
+report in place. Reports replace a database table
 over JDBC when ``presswork.jdbc.url`` is set, else a table in the ``reports`` zone.
 Restarting a batch skips the steps its history already marks completed.
 """
@@ -10,6 +11,7 @@ Restarting a batch skips the steps its history already marks completed.
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Callable
 
@@ -21,6 +23,7 @@ from presswork.operators import audit
 from presswork.operators import trips as trip_ops
 from presswork.plans import trips as trip_jobs
 from presswork.plans.zones import publish
+from presswork.session import cut_lineage
 from presswork.sources.extracts import read_declared
 from presswork.sources.jdbc import read_jdbc_query, write_jdbc
 
@@ -32,18 +35,23 @@ STEPS = (
 )
 
 
-def export_report(df: DataFrame, target: str) -> DataFrame:
-    """Replace report table ``target`` with ``df``; return the rows now in the target."""
+def export_report(df: DataFrame, target: str, before_switch: Callable[[], None] | None = None) -> DataFrame:
+    """Replace report table ``target`` with ``df``; return the rows now in the target.
+
+    ``before_switch`` runs before the old rows go and may raise to keep them.
+    """
     spark = df.sparkSession
     url = spark.conf.get(JDBC_URL_CONF, None)
     if url:
+        if before_switch:
+            before_switch()
         write_jdbc(df, url, target, mode="overwrite")
         return read_jdbc_query(spark, url, f"SELECT * FROM {target}")
-    return publish(df, "reports", target.lower())
+    return publish(df, "reports", target.lower(), before_switch=before_switch)
 
 
 def run_with_limit(spark: SparkSession, action: Callable[[], object], seconds: float) -> bool:
-    """Run ``action`` under a job group; cancel its Spark jobs and fail after ``seconds``."""
+    """Run ``action`` under a job group; after ``seconds``, cancel its Spark jobs until it ends, and fail."""
     group = f"report-{uuid.uuid4().hex[:8]}"
     outcome: dict[str, object] = {}
 
@@ -58,11 +66,11 @@ def run_with_limit(spark: SparkSession, action: Callable[[], object], seconds: f
     worker = InheritableThread(target=target)
     worker.start()
     worker.join(seconds)
-    if worker.is_alive():
+    late = worker.is_alive()
+    while worker.is_alive():
         spark.sparkContext.cancelJobGroup(group)
-        worker.join()
-        return False
-    return bool(outcome.get("ok"))
+        worker.join(0.2)
+    return not late and bool(outcome.get("ok"))
 
 
 def run_report_job(
@@ -75,7 +83,8 @@ def run_report_job(
     """Run the workflow once and return the audit rows it appended, in time order.
 
     With ``batch_id`` given the batch is restarted: steps whose latest status is
-    ``Completed`` are skipped. Otherwise a new batch id is stamped.
+    ``Completed`` are skipped. Otherwise a new batch id is stamped. The columns that the
+    reports count are written once, before the first step, and both steps read them.
     """
     history = spark.read.schema(audit.HISTORY_SCHEMA).parquet(history_path)
     done: set[int] = set()
@@ -93,11 +102,19 @@ def run_report_job(
             audit.append_events(history_path, rows)
             written.append(rows)
 
+    if len(done) < len(STEPS):
+        trips = cut_lineage(trips.select("taxi_type", "trip_year", "pickup_hour"), "trips")
     for step, desc, table, report in STEPS:
         if step in done:
             continue
         log(step, desc, audit.STARTED)
-        ok = run_with_limit(spark, lambda r=report, t=table: export_report(r(trips), t).count(), limit_seconds)
+        end = time.monotonic() + limit_seconds
+
+        def in_time(end: float = end) -> None:
+            if time.monotonic() >= end:
+                raise TimeoutError("the step's time is up")
+
+        ok = run_with_limit(spark, lambda r=report, t=table, c=in_time: export_report(r(trips), t, c), limit_seconds)
         log(step, desc, audit.COMPLETED if ok else audit.FAILED)
         if not ok:
             break

@@ -76,11 +76,18 @@ def minmax_scale(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.null_report(datasets.lifespan_dataset(spark, source_dir))
+    """Missing values per column of the lifespan data set; the published table stays as it is."""
+    return profiling.null_report(datasets.build_lifespan_dataset(*datasets.plant_extracts(spark, source_dir)))
 
 
 def label_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.label_distribution(datasets.quality_dataset(spark, source_dir), LABEL)
+    """Rows per quality label of the quality data set, counted without its features or publishing it.
+
+    A unit has one row there for each product and run that has features.
+    """
+    samples, inspections, _ = datasets.plant_extracts(spark, source_dir)
+    runs = reshape.melt_conditional(samples).select(*reshape.KEYS).distinct()
+    return profiling.label_distribution(datasets.build_quality_dataset(samples, inspections, features=runs), LABEL)
 
 
 def build_prepared_features(

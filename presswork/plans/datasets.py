@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.operators import lifespan, units
+from presswork.operators import lifespan, reshape, units
 from presswork.plans.features import wide_features
 from presswork.plans.zones import publish
 from presswork.sources.extracts import read_declared
@@ -56,7 +56,8 @@ def build_quality_dataset(
     )
 
 
-def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def plant_extracts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sensor samples, unit inspections and field replacements."""
     return (
         read_declared(spark, source_dir, "sensor_samples"),
         read_declared(spark, source_dir, "unit_inspections"),
@@ -66,11 +67,37 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
 
 def lifespan_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``certified.lifespan_dataset`` (replacing it) and return it."""
-    s, i, r = _inputs(spark, source_dir)
+    s, i, r = plant_extracts(spark, source_dir)
     return publish(build_lifespan_dataset(s, i, r), "certified", "lifespan_dataset")
 
 
 def quality_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``certified.quality_dataset`` (replacing it) and return it."""
-    s, i, _ = _inputs(spark, source_dir)
+    s, i, _ = plant_extracts(spark, source_dir)
     return publish(build_quality_dataset(s, i), "certified", "quality_dataset")
+
+
+def certified_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows each replacement gives in the lifespan data set or, if none, where it is lost.
+
+    ``outcome`` is the first that holds: ``no id``, ``unknown unit``, ``not passed``,
+    ``no features`` (for any run of the unit), ``certified``. Units and runs are counted
+    before they meet the replacements, so no row is multiplied.
+    """
+    samples, inspections, replacements = plant_extracts(spark, source_dir)
+    serial = "Blanket_Serial_Number"
+    runs = reshape.melt_conditional(samples).select(*reshape.KEYS).distinct().groupBy("Batch").agg(F.count("*").alias("n_runs"))
+    passed = (
+        units.units_with_yield(inspections).groupBy(serial, "Run_Number").agg(F.count("*").alias("n_units"))
+        .join(runs, F.col("Run_Number") == F.col("Batch"), "left")
+        .groupBy(serial).agg(F.sum(F.col("n_units") * F.coalesce("n_runs", F.lit(0))).alias("n_rows"))
+    )
+    known = inspections.select(serial).distinct().join(passed, serial, "left")
+    events = replacements.select("Impact_RowID", "BLANKETS_ID", F.left("BLANKETS_ID", F.lit(10)).alias("_serial"))
+    outcome = (
+        F.when(F.isnull("BLANKETS_ID"), "no id").when(F.isnull(serial), "unknown unit")
+        .when(F.isnull("n_rows"), "not passed").when(F.col("n_rows") == 0, "no features").otherwise("certified")
+    )
+    return events.join(known, F.col("_serial") == F.col(serial), "left").select(
+        "Impact_RowID", "BLANKETS_ID", outcome.alias("outcome"), F.coalesce("n_rows", F.lit(0)).alias("certified_rows")
+    )

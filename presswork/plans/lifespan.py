@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presswork.functions.time import parse_timestamp_ntz
 from presswork.operators import lifespan as ops
 from presswork.operators import scalars
+from presswork.plans.zones import publish
+from presswork.session import cut_lineage
 from presswork.sources.extracts import read_declared
 
 
@@ -93,3 +96,14 @@ def scalar_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scalar_math(spark: SparkSession, source_dir: str) -> DataFrame:
     return scalars.replacement_arithmetic(_replacements(spark, source_dir))
+
+
+def trace_normalized_serials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trace replacements to units whatever the case and padding of their ids.
+
+    Those without a unit are also published, as ``loading.untraced_replacements``.
+    """
+    inspections = read_declared(spark, source_dir, "unit_inspections")
+    traced = cut_lineage(ops.trace_normalized_serials(_replacements(spark, source_dir), inspections), "traced")
+    publish(traced.where(F.col("match") == "none"), "loading", "untraced_replacements")
+    return traced

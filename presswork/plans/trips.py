@@ -7,7 +7,10 @@ a year filter prunes partitions at the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presswork.operators import trips as ops
 from presswork.plans.zones import publish
@@ -98,3 +101,27 @@ def top_routes(spark: SparkSession, source_dir: str, year: int = 2016, k: int =
 
 def hourly_trips(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
     return ops.hourly_trips(read_declared(spark, source_dir, "yellow_trips"), year)
+
+
+REPORTS = (
+    ops.trips_by_type, ops.revenue_by_type, ops.revenue_share, ops.trip_trend, ops.monthly_trips,
+    ops.avg_distance, ops.avg_amount, ops.tipless_trips, ops.no_charge_trips, ops.trips_by_payment,
+)
+
+
+def trips_report(spark: SparkSession, table: str = "reports.trips") -> DataFrame:
+    """All reports over the published trips table, as rows of report, item, period and value.
+
+    ``period`` is the year or month of the reports that have one. Each report reads only its
+    columns, and those of certain years only their partitions.
+    """
+    trips_table = spark.table(table)
+    parts = []
+    for report in REPORTS:
+        rows = report(trips_table)
+        period = next((F.col(c) for c in ("trip_year", "trip_month") if c in rows.columns), F.lit(None))
+        parts.append(rows.select(
+            F.lit(report.__name__).alias("report"), F.col(rows.columns[0]).alias("item"),
+            period.cast("int").alias("period"), F.col(rows.columns[-1]).cast("double").alias("value"),
+        ))
+    return reduce(DataFrame.unionByName, parts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,17 +27,19 @@ def zone_path(spark: SparkSession, zone: str, name: str) -> str:
     return f"{zone_root(spark)}/{zone}/{name}"
 
 
-def publish(df: DataFrame, zone: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def publish(df: DataFrame, zone: str, name: str, partition_by: tuple[str, ...] = (),
+            before_switch: Callable[[], None] | None = None) -> DataFrame:
     """Write ``df`` as external table ``<zone>.<name>`` (replacing it) and return it read back.
 
     Each publication goes to a new version folder and the table is re-pointed at it,
     so readers of the previous version are never cut off mid-read and a failed write
     leaves the previous table intact. Reading the written table back cuts the lineage:
     later steps and retries start from the files, not from the raw extracts.
+    ``before_switch`` runs before the table is re-pointed and may raise to keep the old one.
     """
     spark = df.sparkSession
     ensure_database(spark, zone)
     table = f"{zone}.{name}"
     path = f"{zone_path(spark, zone, name)}/version={uuid.uuid4().hex[:12]}"
-    save_table(df, table, path, partition_by=partition_by)
+    save_table(df, table, path, partition_by=partition_by, before_switch=before_switch)
     return spark.table(table)

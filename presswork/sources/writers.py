@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +49,13 @@ def save_table(
     fmt: str = "parquet",
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
+    before_switch: Callable[[], None] | None = None,
 ) -> None:
     """Write and register a catalog table; external when ``path`` is given.
 
     An external table is written first, to a folder that its readers do not use yet, and
     re-pointed afterwards, so a failed write leaves the old rows in place.
+    ``before_switch`` runs between the two steps and may raise to keep the old rows.
     """
     w = df.write.format(fmt).mode(mode)
     if partition_by:
@@ -61,6 +63,8 @@ def save_table(
         w = df.write.format(fmt).mode(mode).partitionBy(*partition_by)
     if path:
         w.save(path)
+        if before_switch:
+            before_switch()
         register_table(df.sparkSession, name, path, fmt, partitioned=bool(partition_by))
     else:
         w.saveAsTable(name)

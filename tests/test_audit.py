@@ -7,6 +7,7 @@ from presswork.operators import audit
 from presswork.operators import audit_sql
 from presswork.plans import batch_job
 from presswork.plans import trips as trip_jobs
+from presswork.plans.zones import publish
 from tests.oracle import assert_same
 
 
@@ -69,3 +70,12 @@ def test_step_time_limit(spark):
     assert batch_job.run_with_limit(spark, lambda: time.sleep(3), 0.5) is False
     assert batch_job.run_with_limit(spark, lambda: spark.range(10).count(), 30) is True
     assert batch_job.run_with_limit(spark, lambda: 1 / 0, 30) is False
+
+
+def test_late_step_leaves_the_old_report(spark, tiny):
+    publish(spark.range(3), "reports", "trips_by_year")
+    path = _history_dir(spark, [])
+    out = batch_job.run_report_job(spark, trip_jobs.trips(spark, tiny), path, limit_seconds=0.01).collect()
+    assert [(r["batch_step_id"], r["batch_step_status"]) for r in out] == [(1, "Started"), (1, "Failed")]
+    time.sleep(1)
+    assert spark.table("reports.trips_by_year").columns == ["id"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from presswork.plans import features, lifespan, medallion, profiling, trips, units
+from presswork.plans import cleansing, datasets, features, lifespan, medallion, profiling, trips, units
 
 
 def plan_of(df) -> str:
@@ -77,3 +77,21 @@ def test_hot_run_is_split_and_exact(spark):
         assert "SortMergeJoin(skew=true)" in plan_of(out)
     hot = sorted(i % 997 for i in range(0, n, 3))
     assert [(r[0], r[1]) for r in rows] == [(hot[(len(hot) + 1) // 2 - 1], len(hot))]
+
+
+@pytest.mark.parametrize("job", [trips.trip_trend, trips.monthly_trips])
+def test_report_years_reach_both_feeds(spark, tiny, job):
+    plan = plan_of(job(spark, tiny))
+    assert plan.count("GreaterThanOrEqual(pickup_datetime,201") == 2
+
+
+def test_temperature_pivot_scans_once(spark, tiny):
+    assert plan_of(profiling.monthly_temperature_pivot(spark, tiny)).count("FileScan parquet") == 1
+
+
+def test_reports_leave_certified_tables_alone(spark, tiny, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("published")
+
+    monkeypatch.setattr(datasets, "publish", refuse)
+    assert cleansing.null_report(spark, tiny).count() and cleansing.label_distribution(spark, tiny).count()
