@@ -1,124 +1,118 @@
-"""Passages of several lines that repeat across documents, found by content-defined chunks of lines."""
+"""Passages that repeat across documents, found by comparing every run of lines."""
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.columns import small_side, with_text_columns
-from presswork.llm.textblock import blocks, byte_class, mix, span_hashes, word_spans
+from presswork.llm.textblock import blocks, byte_class, word_spans
 from presswork.session import cut_lineage
 
 _LINE = byte_class(b"\n")
 _WORD = byte_class(b" \t\n\x0b\x0c\r")
 
-_CHUNKS = "chunks array<struct<hash:long,start:int,length:int,lines:int,words:int>>"
+_PASSAGES = "passages array<struct<key:binary,line:int,lines:int,start:int,end:int>>"
+
 
+def _digest(data: bytes) -> bytes:
+    return blake2b(data, digest_size=16).digest()
 
-def chunk_lines(texts: pa.Array, window: int, divisor: int) -> list[pa.Array]:
-    """Chunks of every text, as hash, first character, length and numbers of lines and words.
 
-    Lines are the non-empty runs between line feeds. A rolling hash covers the hashes of the
-    last ``window`` lines of a text; a chunk ends after a line where ``divisor`` divides it.
-    As boundaries depend on these lines alone, inserted or removed lines shift no others.
+def line_passages(texts: pa.Array, min_lines: int, min_words: int) -> list[pa.Array]:
+    """The shortest passages of every text: key, first line, number of lines, first character and end.
+
+    Lines are the non-empty runs between line feeds. These are all runs of ``min_lines`` lines,
+    and all shorter ones of at least ``min_words`` words. Every longer passage is made up of
+    them, so whether one is found does not depend on the lines around it. Keys are 128-bit
+    digests of the lines; blank lines between them do not count.
     """
-    firsts, hashes, sizes = [np.zeros(1, dtype=np.int64)], [], []
+    firsts, keys, places = [np.zeros(1, dtype=np.int64)], [], [np.zeros((4, 0), dtype=np.int64)]
     for _, data, offsets in blocks(texts):
         starts, ends, bounds = word_spans(data, offsets, _LINE)
-        lines = span_hashes(data, starts, ends)
-        number = np.arange(len(lines)) - np.repeat(bounds[:-1], np.diff(bounds))
-        rolled = lines.copy()
-        for back in range(1, window):
-            part = np.concatenate([np.zeros(min(back, len(lines)), dtype=np.uint64), lines[:-back]])
-            rolled += np.where(number >= back, part, 0).astype(np.uint64) * np.uint64(2 * back + 1)
-        last = mix(rolled) % np.uint64(divisor) == 0
-        last[bounds[1:][np.diff(bounds) > 0] - 1] = True
-        tail = np.flatnonzero(last)
-        head = np.concatenate([[0], tail[:-1] + 1])[: len(tail)]
-        words = np.searchsorted(word_spans(data, offsets, _WORD)[0], np.stack([starts[head], ends[tail]]))
+        raw = data.tobytes()
+        lines = [_digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        word = word_spans(data, offsets, _WORD)[0]
+        left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(lines))
+        runs = []
+        for size in range(1, min_lines + 1):
+            at = np.flatnonzero(left >= size)
+            if size < min_lines:
+                at = at[np.searchsorted(word, ends[at + size - 1]) - np.searchsorted(word, starts[at]) >= min_words]
+            runs.append(np.stack([at, np.full(len(at), size)]))
+        at, size = np.concatenate(runs, axis=1)
+        order = np.argsort(at, kind="stable")
+        at, size = at[order], size[order]
+        keys += [_digest(b"".join(lines[i : i + n])) for i, n in zip(at.tolist(), size.tolist())]
         points = np.zeros(len(data) + 1, dtype=np.int64)
         np.cumsum((data & 0xC0) != 0x80, out=points[1:])
-        owner = np.searchsorted(bounds, head, side="right") - 1
-        hashes.append(span_hashes(data, starts[head], ends[tail]))
-        begin = points[starts[head]]
-        sizes.append(np.stack([begin - points[offsets[owner]], points[ends[tail]] - begin, tail - head + 1, words[1] - words[0]]))
-        firsts.append(np.searchsorted(head, bounds[1:]) + firsts[-1][-1])
-    numbers = np.concatenate([np.zeros((4, 0), dtype=np.int64), *sizes], axis=1).astype(np.int32)
-    chunks = pa.StructArray.from_arrays(
-        [pa.array(np.concatenate([np.zeros(0, dtype=np.uint64), *hashes]).view(np.int64)), *map(pa.array, numbers)],
-        names=["hash", "start", "length", "lines", "words"],
+        owner = np.searchsorted(bounds, at, side="right") - 1
+        origin = points[offsets[owner]]
+        places.append(np.stack([at - bounds[owner], size, points[starts[at]] - origin, points[ends[at + size - 1]] - origin]))
+        firsts.append(np.searchsorted(at, bounds[1:]) + firsts[-1][-1])
+    passages = pa.StructArray.from_arrays(
+        [pa.array(keys, type=pa.binary()), *map(pa.array, np.concatenate(places, axis=1).astype(np.int32))],
+        names=["key", "line", "lines", "start", "end"],
     )
-    return [pa.ListArray.from_arrays(pa.array(np.concatenate(firsts).astype(np.int32)), chunks)]
+    return [pa.ListArray.from_arrays(pa.array(np.concatenate(firsts).astype(np.int32)), passages)]
 
 
-def _runs(parts: str) -> Column:
-    """Chunks that follow one another, put together."""
+def _joined(parts: str) -> Column:
+    """Sorted passages, those that overlap or follow one another put together."""
 
     def add(done: Column, part: Column) -> Column:
-        last = F.element_at(done, -1)
-        follows = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["at"] + 1 == part["at"])
-        run = lambda start, lines, words: F.array(F.struct(
-            part["at"].alias("at"), start.alias("start"), (part["start"] + part["length"]).alias("end"), lines.alias("lines"), words.alias("words")))
-        longer = F.concat(F.slice(done, 1, F.size(done) - 1), run(last["start"], last["lines"] + part["lines"], last["words"] + part["words"]))
-        return F.when(follows, longer).otherwise(F.concat(done, run(part["start"], part["lines"], part["words"])))
-
-    return F.aggregate(parts, F.from_json(F.lit("[]"), "array<struct<at:int,start:int,end:int,lines:int,words:int>>"), add)
+        last = F.get(done, F.size(done) - 1)
+        run = lambda start, next_line, end: F.array(F.struct(start.alias("start"), next_line.alias("next"), end.alias("end")))
+        after = part["line"] + part["lines"]
+        longer = F.concat(
+            F.slice(done, 1, F.size(done) - 1),
+            run(last["start"], F.greatest(last["next"], after), F.greatest(last["end"], part["end"])),
+        )
+        follows = (F.size(done) > 0) & (part["line"] <= last["next"])
+        return F.when(follows, longer).otherwise(F.concat(done, run(part["start"], after, part["end"])))
 
+    return F.aggregate(parts, F.from_json(F.lit("[]"), "array<struct<start:int,next:int,end:int>>"), add)
 
-def _same(a: DataFrame, b: DataFrame):
-    return a["id"].eqNullSafe(b["id"]) & (a["text_hash"] == b["text_hash"])
 
-
-def repeated_passages(
-    docs: DataFrame, id_col: str, text_col: str, window: int, divisor: int, min_lines: int, min_words: int
-) -> DataFrame:
-    """Per document (``id``, ``text_hash``) its passages that another document holds first."""
+def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_lines: int, min_words: int) -> DataFrame:
+    """Per document (``id``, ``text_hash``) its passages that stand at an earlier place, too."""
     source = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.xxhash64(f"`{text_col}`").alias("text_hash")
     )
-    cut = lambda texts: chunk_lines(texts, window, divisor)
-    chunks = cut_lineage(
-        with_text_columns(source, "text", _CHUNKS, cut, ["id", "text_hash"]).select("id", "text_hash", F.posexplode("chunks").alias("at", "chunk"))
-        .select("id", "text_hash", "at", "chunk.*"), "chunks"
-    )
-    often = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = chunks.join(often, "hash", "left_semi")
-    per_doc = small_side(suspects.groupBy("id", "text_hash").agg(F.collect_set(F.struct("at", "start", "length", "lines", "words")).alias("parts")), 200_000)
+    cut = lambda texts: line_passages(texts, min_lines, min_words)
     passages = cut_lineage(
-        source.join(per_doc, _same(source, per_doc))
-        .select(source["id"], source["text_hash"], "text", F.explode("parts").alias("part"))
-        .select("id", "text_hash", "part", F.expr("substring(text, part.start + 1, part.length)").alias("passage"))
-        .distinct(),
+        with_text_columns(source, "text", _PASSAGES, cut, ["id", "text_hash"]).select("id", "text_hash", F.inline("passages")),
         "passages",
     )
-    place = F.struct(F.isnull("id").alias("no_id"), "id", "text_hash", "part.start")
-    first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    often = passages.groupBy("key").count().where("count > 1").select("key")
+    shared = cut_lineage(passages.join(often, "key", "left_semi"), "shared")
+    place = F.struct(F.isnull("id").alias("no_id"), "id", "text_hash", "line")
+    first = shared.groupBy("key").agg(F.min(place).alias("first"))
     again = (
-        passages.join(first, "passage").where(place != F.col("first"))
-        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        shared.join(first, "key").where(place != F.col("first"))
+        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("line", "lines", "start", "end"))).alias("parts"))
     )
-    runs = F.filter(_runs("parts"), lambda r: (r["lines"] >= min_lines) | (r["words"] >= min_words))
-    return again.select(
-        "id", "text_hash", F.transform(runs, lambda r: F.struct(r["start"].alias("start"), (r["end"] - r["start"]).alias("length"))).alias("parts")
-    ).where(F.size("parts") > 0)
+    span = lambda r: F.struct(r["start"].alias("start"), (r["end"] - r["start"]).alias("length"))
+    return again.select("id", "text_hash", F.transform(_joined("parts"), span).alias("parts"))
 
 
 def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    window: int = 1,
-    divisor: int = 2,
     min_lines: int = 2,
     min_words: int = 50,
 ) -> DataFrame:
-    """Cut passages out of every text that stand elsewhere too; the first place of each keeps it.
+    """Cut passages out of every text that stand elsewhere too; the first place of each line keeps it.
 
-    Hashes find content-defined chunks of lines that may repeat; they count as repeated only if
-    their characters are equal. Repeated chunks that follow one another are one passage, which
-    goes if it has at least ``min_lines`` lines or ``min_words`` words. The first place is the one with the smallest id, then text hash, then position.
+    A passage is a run of at least ``min_lines`` lines, or of at least ``min_words`` words in
+    whole lines. It goes where the same lines stand at an earlier place, whatever stands around
+    them. Places are ordered by id, then text hash, then position. Where passages overlap, a
+    line may go from the first place of one as part of another; it still stays at its own first.
 
     Returns ``docs`` with the shortened text and a column ``removed``, the spans cut out
     (``start`` and ``length`` in characters of the old text); null where nothing was.
@@ -128,7 +122,7 @@ def remove_repeated_passages(
     very many documents share is counted before the shuffle, and its join key may be split.
     """
     parts = small_side(
-        repeated_passages(docs, id_col, text_col, window, divisor, min_lines, min_words)
+        repeated_passages(docs, id_col, text_col, min_lines, min_words)
         .withColumnsRenamed({"id": "_id", "text_hash": "_hash", "parts": "_parts"}),
         200_000,
     )

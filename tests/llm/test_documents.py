@@ -84,6 +84,20 @@ def test_repeated_passages_are_cut_once(spark):
     assert out[9].text == own[0][:40] and out[10].text is None and out[11].text == ""
 
 
+def test_neighbours_hide_no_repeated_passage(spark):
+    rng = random.Random(4)
+    line = lambda n: " ".join(_words(rng, n))
+    long, pair = line(60), f"{line(5)}é\n{line(4)}"
+    texts = [(i, f"{line(8)}\n{(long, pair)[i % 2]}\n{line(8)}") for i in range(40)]
+    texts += [(50, f"{line(8)}\n" + pair.replace("\n", "\n\n")), (51, pair.split("\n")[0]), (52, long), (None, long)]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(_docs(spark, texts)).collect()}
+    assert [out[i] for i in (0, 1, 51)] == [texts[0][1], texts[1][1], texts[41][1]]
+    for i in range(2, 40):
+        lines = texts[i][1].split("\n")
+        assert out[i] == f"{lines[0]}\n{lines[-1]}"
+    assert out[50] == texts[40][1].split("\n")[0] + "\n" and out[52] == "" and out[None] == ""
+
+
 def test_contamination_counts_words(spark):
     item = " ".join(f"w{i}" for i in range(20))
     bench = spark.createDataFrame([("a", item), ("b", "Short one"), ("c", None), (None, "x"), ("a", item)], "item_id string, text string")
