@@ -87,9 +87,11 @@ def fit_tag_costs(pages: list[str]) -> dict[str, float]:
     """What crossing each tag costs, in words, learned from pages that mark their article.
 
     A tag costs in proportion to how seldom it stands inside an article; one that never does
-    costs twice the longest run of words that was seen outside. ``*`` is for unknown tags.
+    costs twice the longest run of words that was seen outside. Then costs are lowered until
+    every article given is worth keeping whole, down to its first and last words, however
+    often its tags stand elsewhere too. ``*`` is for unknown tags.
     """
-    inside, total, longest = Counter(), Counter(), 10
+    inside, total, longest, articles = Counter(), Counter(), 10, []
     for page in pages:
         tokens = page_tokens(page)
         if not any(name in _LANDMARKS for name, _, _ in tokens):
@@ -100,7 +102,27 @@ def fit_tag_costs(pages: list[str]) -> dict[str, float]:
                 inside[name] += marked and name.lstrip("/") not in _LANDMARKS
             elif not marked:
                 longest = max(longest, len(text.split()))
-    return {name: 0.1 + 2 * longest * (1 - inside[name] / n) for name, n in total.items()} | {"*": 0.25}
+        articles.append([
+            (name, len(text.split())) for name, text, marked in tokens if marked and name.lstrip("/") not in _LANDMARKS])
+    costs = {name: 0.1 + 2 * longest * (1 - inside[name] / n) for name, n in total.items()}
+    for article in articles:
+        _keep_whole(article, costs)
+        _keep_whole(article[::-1], costs)
+    return costs | {"*": 0.25}
+
+
+def _keep_whole(article: list[tuple[str, int]], costs: dict[str, float]) -> None:
+    """Lower ``costs`` so that no first part of ``article`` has fewer words than its tags cost."""
+    words, crossed = 0, Counter()
+    for name, n in article:
+        if name and words:
+            crossed[name] += 1
+        elif n:
+            price = sum(costs[tag] * times for tag, times in crossed.items())
+            if price >= words > 0:
+                for tag in crossed:
+                    costs[tag] *= 0.9 * words / price
+            words += n
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
@@ -110,7 +132,8 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, (name, text, inside) in enumerate(tokens):
         if name:
-            total -= costs.get(name, costs["*"])
+            if not marked or not inside and name not in _LANDMARKS:
+                total -= costs.get(name, costs["*"])
         elif inside or not marked:
             total += len(text.split())
         if total <= 0:
@@ -118,9 +141,9 @@ def main_text(page: str, costs: dict[str, float]) -> str:
         elif total > best:
             best, region = total, (start, i + 1)
     blocks, current = [], []
-    for name, text, _ in [*tokens[slice(*region)], ("p", "", True)]:
+    for name, text, inside in [*tokens[slice(*region)], ("p", "", True)]:
         if not name:
-            current.append(text)
+            current.append(text if inside or not marked else " ")
         elif name == "br":
             current.append(" ")
         elif name.lstrip("/") in _BLOCKS:
@@ -142,7 +165,8 @@ def extract_main_text(
     """Add the main text of every page as column ``text``, replacing one of that name.
 
     Words count for a stretch and tags against it, by ``costs``; one scan over a page finds
-    the best contiguous stretch. Where a page marks an article, other words count nothing.
+    the best contiguous stretch. Where a page marks an article, tags inside the mark cost
+    nothing, and words outside are left out.
     Menus, forms, notices, adverts and reader comments are left out inside it, too. Character
     references are decoded, white space in a block becomes one blank, and blocks are joined by
     an empty line. Broken and cut-off markup is read as far as it goes.

@@ -50,6 +50,21 @@ def test_main_text_of_pages(spark):
     assert got == {1: ("long text " * 30).strip() + "\n\nand more of it here", 2: "", 3: "", 4: "", 5: "just text"}
 
 
+def test_articles_keep_text_behind_tags_that_also_stand_outside():
+    body = (
+        f"<div><p>Short start</div><div><p>{'word ' * 200}</div><ul><li>one<li>two</ul>"
+        f"<table><tr><td>cell</table><div><p>{'last ' * 15}</div>"
+    )
+    outside = "<div><div></div><ul></ul><table><tr><td></table></div>"
+    page = lambda mark: f"<body><div>{outside}<div><{mark}>{body}</{mark}></div>{outside * 3}</div><footer>foot</footer></body>"
+    costs = html.fit_tag_costs([page("article")] * 3)
+    want = "\n\n".join(["Short start", ("word " * 200).strip(), "one", "two", "cell", ("last " * 15).strip()])
+    assert html.main_text(page("article"), costs) == want
+    assert html.main_text(page("section"), costs) == want
+    beside = page("article").replace("<footer>", "<div>beside the article</div><footer>")
+    assert html.main_text(beside, html.fit_tag_costs([beside])) == want
+
+
 def test_audit_finds_each_damaged_record(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "é" * (i * 37 % 5000)) for i in range(2500)] + [(None, None, None), (7, "u", None)], "page_id long, url string, html string")
     records = fixity.archive_pages(pages)
