@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 import numpy as np
@@ -129,15 +130,15 @@ def find_contamination(
     passes = max(1, -(-windows.count() // WINDOWS_AT_ONCE))
     spark = docs.sparkSession
     if passes == 1:
-        held = spark.sparkContext.broadcast(windows.collect())
+        held, key = spark.sparkContext.broadcast(windows.collect()), uuid.uuid4().hex
         added = ", ".join(map(" ".join, _FOUND))
-        return with_text_columns(docs, text_col, added, lambda texts: _test_set(held).scan(texts), keep)
+        return with_text_columns(docs, text_col, added, lambda texts: _test_set(held, key).scan(texts), keep)
     sized = windows.withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(passes)))
     found = docs
     for part in range(passes):
-        held = spark.sparkContext.broadcast(sized.where(F.col("part") == part).drop("part").collect())
+        held, key = spark.sparkContext.broadcast(sized.where(F.col("part") == part).drop("part").collect()), uuid.uuid4().hex
         added = ", ".join(f"{name}{part} {kind}" for name, kind in _FOUND)
-        found = with_text_columns(found, text_col, added, lambda texts, held=held: _test_set(held).scan(texts))
+        found = with_text_columns(found, text_col, added, lambda texts, held=held, key=key: _test_set(held, key).scan(texts))
         found = cut_lineage(found, "pass")
     return _merge_passes(found, docs, text_col, passes, keep)
 
@@ -169,15 +170,15 @@ def _merge_passes(found: DataFrame, docs: DataFrame, text_col: str, passes: int,
     )
 
 
-_sets: dict[int, _TestSet] = {}
+_sets: dict[str, _TestSet] = {}
 
 
-def _test_set(held) -> _TestSet:
-    """The broadcast windows, put in order once per Python worker."""
-    if id(held.value) not in _sets:
+def _test_set(held, key: str) -> _TestSet:
+    """The broadcast windows, put in order once per Python worker; ``key`` is unique to the broadcast."""
+    if key not in _sets:
         _sets.clear()
-        _sets[id(held.value)] = _TestSet(held.value)
-    return _sets[id(held.value)]
+        _sets[key] = _TestSet(held.value)
+    return _sets[key]
 
 
 def contaminated() -> Column:

@@ -4,8 +4,10 @@ import os
 import random
 import re
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -111,6 +113,16 @@ def test_contamination_counts_words(spark):
     assert decontaminate.find_contamination(_docs(spark, texts), bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_each_broadcast_is_scanned_for_its_own_windows():
+    rows = [Row(item=f"i{n}", hash=n, size=1, words=f"w{n}") for n in range(40)]
+    found = []
+    for n, row in enumerate(rows):
+        held = SimpleNamespace(value=[row])
+        found.append(decontaminate._test_set(held, f"pass {n}"))
+        del held  # frees the list, so that the next one may get its address
+    assert [list(test_set.items) for test_set in found] == [[(n, f"w{n}")] for n in range(40)]
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     rng = random.Random(0)
     signs = "abc'strevmld 12.,!?\n éßñÉΣςﬁ́ⅷ²日<|>"
