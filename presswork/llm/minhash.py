@@ -210,7 +210,8 @@ def near_duplicates(
     texts = cut_lineage(
         source.select("doc_id", "text_hash", "text")
         .join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-        .select("node", "text"),
+        .select("node", "text")
+        .dropDuplicates(["node"]),  # rows repeated whole are one document
         "texts",
     )
     sized = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))

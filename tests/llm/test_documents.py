@@ -63,6 +63,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert sum(r.chosen for r in found) == len(set(label))
 
 
+def test_rows_repeated_whole_are_compared_once(spark, monkeypatch):
+    compared = []
+    link = minhash._link_blocks
+
+    def watched(units, texts, width, percent):
+        compared.append(units.join(texts, "node").groupBy("unit").count().agg(F.max("count")).first()[0])
+        return link(units, texts, width, percent)
+
+    monkeypatch.setattr(minhash, "BLOCK", 4)
+    monkeypatch.setattr(minhash, "_link_blocks", watched)
+    text = " ".join(_words(random.Random(5), 80))
+    rows = [(1, text)] * 30 + [(2, text + " end")] * 20 + [(3, "other words")]
+    found = minhash.near_duplicates(_docs(spark, rows)).collect()
+    assert compared == [2]
+    assert len(found) == 51 and sum(r.chosen for r in found) == 2
+    assert all(r.component_id == (3 if r.doc_id == 3 else 1) for r in found)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = _docs(spark, [(1, "a b c"), (2, "A b c"), (3, "other"), (1, "a b c"), (4, None)])
     left = minhash.drop_near_duplicates(docs)
