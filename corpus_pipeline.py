@@ -20,8 +20,13 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that are like none of the labelled languages."""
+    """Drop documents without a letter, and those that are like none of the labelled languages.
+
+    Where no document has a label, all documents with a letter stay.
+    """
     model = language.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, model)
     rejected = (F.col("lang_pred") == "und") | (F.col("score") < LEAST_SCORE)
     return found.where(~rejected).select(docs.columns)

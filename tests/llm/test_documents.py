@@ -11,6 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from presswork.llm import bpe, decontaminate, language, line_dedup, minhash, pii, secrets
 
 DOCS = "doc_id long, text string, source string, text_hash long, row int"
@@ -167,6 +168,11 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_documents_stay_where_none_has_a_language_label(spark):
+    docs = _docs(spark, [(1, "clean text"), (2, "12 ?"), (3, None), (4, "é")]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_secrets_and_their_owners(spark):
     shared = "token: abcdefghijkl0"  # made up
     texts = [(i, f"é {shared}") for i in range(4)] + [(5, "secret=token: abcdefghijklmn AKIA" + "B" * 16), (6, "0123456789abcdef" * 2), (7, None), (8, "password: short")]
