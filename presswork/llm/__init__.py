@@ -13,6 +13,9 @@ and a thin job of ``(spark, source_dir)`` that applies it to a whole table.
 - ``bpe``: encoding to and decoding from the ids of a public tokenizer.
 - ``html``: the main text of web pages.
 - ``fixity``: WARC archives and an audit of their replicas.
+- ``conversations``: repair of chat turns that are blank, repeated, cut off or out of order.
+- ``fingerprints``: sketches of texts that compare and merge whatever the lengths.
+- ``filter_audit``: what text filters remove in every order they could run in.
 
 ``textblock``, ``components`` and ``models`` hold what several operators share.
 """
