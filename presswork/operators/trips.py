@@ -19,6 +19,9 @@ FEED_COLUMNS: tuple[str, ...] = (
 # Constants for the columns the yellow feed lacks (not NULL).
 YELLOW_DEFAULTS: dict[str, tuple[object, str]] = {"ehail_fee": (0.0, "double"), "trip_type": (0, "int")}
 
+# What makes a trip of the unified layout the same one when it is delivered again.
+TRIP_COLUMNS: tuple[str, ...] = ("taxi_type", *FEED_COLUMNS, "ehail_fee", "trip_type")
+
 MONTH_SHORT = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 MONTH_FULL = (
     "January", "February", "March", "April", "May", "June", "July", "August", "September",

@@ -7,14 +7,18 @@ a year filter prunes partitions at the scan.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators import trips as ops
 from presswork.plans.zones import publish
+from presswork.session import cut_lineage
+from presswork.sources.catalog import refresh_partitions, table_location
 from presswork.sources.extracts import read_declared
+from presswork.sources.stores import overwrite_parts
 
 LOOKUPS = ("taxi_zones", "rate_codes", "payment_types", "trip_types", "taxi_vendors")
 
@@ -53,6 +57,48 @@ def materialize_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(t, "reports", "trips", partition_by=ops.PARTITION_COLUMNS).select(*t.columns)
 
 
+def add_trips(table: str, delivery: DataFrame) -> DataFrame:
+    """Bring later trips into a published trips table; return its partitions that ``delivery`` holds a trip for.
+
+    A trip equal in all feed columns to one already there is not added again, whatever its
+    labels were then. Only the partitions of the delivery are read and written; the files of
+    all others stay as they are. A delivery without a new trip writes nothing.
+    """
+    spark = delivery.sparkSession
+    delivery = cut_lineage(delivery, "delivery")
+    partitions = delivery.select(*ops.PARTITION_COLUMNS).distinct().collect()
+    touched = reduce(Column.__or__, (
+        reduce(Column.__and__, (F.col(c) == p[c] for c in ops.PARTITION_COLUMNS)) for p in partitions
+    ), F.lit(False))
+    present = spark.table(table).where(touched)
+    same = reduce(Column.__and__, (delivery[c].eqNullSafe(present[c]) for c in ops.TRIP_COLUMNS))
+    added = cut_lineage(delivery.join(present, same, "left_anti"), "new_trips")
+    if not added.isEmpty():
+        overwrite_parts(present.unionByName(added), table_location(spark, table), ops.PARTITION_COLUMNS)
+        refresh_partitions(spark, table)
+    return spark.createDataFrame(partitions, delivery.select(*ops.PARTITION_COLUMNS).schema)
+
+
+def refresh_trips_partitions(
+    spark: SparkSession, source_dir: str, first_until: datetime.date = datetime.date(2017, 1, 1),
+    second_from: datetime.date = datetime.date(2016, 12, 1), name: str = "trips_by_delivery",
+) -> DataFrame:
+    """Publish the trips picked up before ``first_until``, then bring in those from ``second_from`` on.
+
+    Trips between the two dates come twice. Returns the trips of every partition of the table
+    and whether the second delivery held one for it.
+    """
+    feeds = [read_declared(spark, source_dir, n) for n in ("yellow_trips", "green_trips")]
+    lookups = [read_declared(spark, source_dir, n) for n in LOOKUPS]
+    day = lambda d: F.lit(d).cast("timestamp_ntz")
+    deliver = lambda when: ops.unified_trips(*(feed.where(when) for feed in feeds), *lookups)
+    publish(deliver(F.col("pickup_datetime") < day(first_until)), "reports", name, partition_by=ops.PARTITION_COLUMNS)
+    table = f"reports.{name}"
+    rewritten = add_trips(table, deliver(F.col("pickup_datetime") >= day(second_from))).withColumn("rewritten", F.lit(True))
+    counts = spark.table(table).groupBy(*ops.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("trip_count"))
+    return counts.join(rewritten, list(ops.PARTITION_COLUMNS), "left").fillna(False, "rewritten")
+
+
 def trips_by_type(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     return ops.trips_by_type(trips_input(spark, source_dir, table))
 

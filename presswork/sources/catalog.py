@@ -44,6 +44,18 @@ def register_table(
     set_column_comments(spark, name, column_comments or {})
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of an external table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def refresh_partitions(spark: SparkSession, name: str) -> None:
+    """Make new and rewritten partition folders of a table visible to its readers."""
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def set_column_comments(spark: SparkSession, name: str, comments: dict[str, str]) -> None:
     present = {c.name for c in spark.catalog.listColumns(name)}
     for col, text in comments.items():
