@@ -39,12 +39,20 @@ def _clean(name: str) -> Column:
     return nan_to_null(q(name).cast("double"))
 
 
+def long_values_by(df: DataFrame, cols: Sequence[str], *keep: Column) -> DataFrame:
+    """``long_values`` with the columns ``keep`` in front."""
+    wide = df.select(*keep, *[_clean(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    kept = wide.columns[: len(keep)]
+    if not cols:
+        return wide.select(*kept, F.lit("").alias("column_name"), F.lit(0.0).alias("value")).limit(0)
+    names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(f"c{i}"), F.lit(c))])
+    long = wide.unpivot(kept, [f"c{i}" for i in range(len(cols))], "_slot", "value")
+    return long.select(*kept, names[F.col("_slot")].alias("column_name"), "value")
+
+
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, value)`` rows of numeric columns as DOUBLE, NaN as NULL, NULLs kept."""
-    wide = df.select(*[_clean(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(f"c{i}"), F.lit(c))])
-    long = wide.unpivot([], [f"c{i}" for i in range(len(cols))], "_slot", "value")
-    return long.select(names[F.col("_slot")].alias("column_name"), "value")
+    return long_values_by(df, cols)
 
 
 # ---------------------------------------------------------------- constant and sparse columns

@@ -28,29 +28,14 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def values_at_ranks(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    targets: dict[str, RankFn],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Value at a 1-based rank of each group's sorted non-NULL values.
+def _rank_spans(hist: DataFrame, groups: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
+    """First and last rank (``_lo``, ``_hi``) of each value of a group, and the group's size ``_n``.
 
-    ``targets`` maps an output column name to a function of ``n`` (the group's count of
-    non-NULL values, a Column) giving the wanted rank. Returns one row per group with at
-    least one non-NULL value: the group columns, ``_n`` and one column per target.
-    NULL group values form their own groups.
+    ``hist`` holds each value of a group once, with its number of rows as ``_cnt``. NULL group
+    values form their own groups.
     """
-    groups = list(groups)
-    p = num_partitions or _partitions(df)
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .repartitionByRange(p, *[F.col(g) for g in groups], F.col(value))
-        .withColumn("_pid", F.spark_partition_id())
-    )
+    p = num_partitions or _partitions(hist)
+    hist = hist.repartitionByRange(p, *[F.col(g) for g in groups], F.col(value)).withColumn("_pid", F.spark_partition_id())
     # Both uses below must see the same slices, so the numbered histogram is written once.
     hist = cut_lineage(hist, "histogram")
     slices = hist.groupBy(*groups, "_pid").agg(F.sum("_cnt").alias("_pcnt"))
@@ -74,9 +59,33 @@ def values_at_ranks(
         "s._n",
     )
     running = Window.partitionBy(*groups, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = joined.withColumn("_hi", F.col("_offset") + F.sum("_cnt").over(running)).withColumn(
+    return joined.withColumn("_hi", F.col("_offset") + F.sum("_cnt").over(running)).withColumn(
         "_lo", F.col("_hi") - F.col("_cnt") + 1
     )
+
+
+def _histogram(df: DataFrame, groups: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(rows.alias("_cnt"))
+
+
+def values_at_ranks(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    targets: dict[str, RankFn],
+    num_partitions: int | None = None,
+    weight: str | None = None,
+) -> DataFrame:
+    """Value at a 1-based rank of each group's sorted non-NULL values.
+
+    ``targets`` maps an output column name to a function of ``n`` (the group's count of
+    non-NULL values, a Column) giving the wanted rank. Returns one row per group with at
+    least one non-NULL value: the group columns, ``_n`` and one column per target.
+    NULL group values form their own groups. A row counts ``weight`` times if that names a column.
+    """
+    groups = list(groups)
+    ranked = _rank_spans(_histogram(df, groups, value, weight), groups, value, num_partitions)
     aggs = [F.max("_n").alias("_n")]
     for name, rank_fn in targets.items():
         r = rank_fn(F.col("_n"))
@@ -84,6 +93,18 @@ def values_at_ranks(
     return ranked.groupBy(*groups).agg(*aggs)
 
 
+def centred_ranks(df: DataFrame, groups: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Rank of each distinct non-NULL value within its group, less the group's mean rank.
+
+    Equal values share the mean of their ranks; a row counts ``weight`` times if that names a
+    column. Returns the group columns, the value, ``rank`` and ``n``, the group's size.
+    """
+    groups = list(groups)
+    spans = _rank_spans(_histogram(df, groups, value, weight), groups, value)
+    rank = (F.col("_lo") + F.col("_hi") - F.col("_n") - 1) / 2
+    return spans.select(*groups, value, rank.alias("rank"), F.col("_n").alias("n"))
+
+
 def lower_median_rank(n: Column) -> Column:
     """Rank ``ceil(n / 2)``: the lower middle value, an observed value."""
     return F.floor((n + 1) / 2).cast("bigint")
@@ -95,17 +116,18 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
 
 
 def interpolated_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float]
+    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float], weight: str | None = None
 ) -> DataFrame:
     """Linearly interpolated quantiles at position ``p * (n - 1)`` of the sorted values.
 
-    Returns the group columns, ``_n`` and one column per entry of ``probs``.
+    Returns the group columns, ``_n`` and one column per entry of ``probs``. A row counts
+    ``weight`` times if that names a column.
     """
     targets: dict[str, RankFn] = {}
     for name, prob in probs.items():
         targets[f"{name}__lo"] = lambda n, q=prob: F.floor(F.lit(q) * (n - 1)).cast("bigint") + 1
         targets[f"{name}__hi"] = lambda n, q=prob: F.least(F.floor(F.lit(q) * (n - 1)).cast("bigint") + 2, n)
-    raw = values_at_ranks(df, groups, value, targets)
+    raw = values_at_ranks(df, groups, value, targets, weight=weight)
     cols = [F.col(f"`{g}`") for g in groups] + [F.col("_n")]
     for name, prob in probs.items():
         lo, hi = F.col(f"{name}__lo"), F.col(f"{name}__hi")

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators import lifespan, reshape, units
+from presswork.operators.drivers import rank_correlations
 from presswork.plans.features import wide_features
 from presswork.plans.zones import publish
+from presswork.session import cut_lineage
 from presswork.sources.extracts import read_declared
 
 
@@ -77,6 +79,19 @@ def quality_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(build_quality_dataset(s, i), "certified", "quality_dataset")
 
 
+def lifespan_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Process features by how strongly they rise or fall with a unit's lifespan in the field.
+
+    Correlates over the rows of the lifespan data set, which are joined with the keys of
+    their runs only. Strongest first, features without a correlation last.
+    """
+    s, i, r = plant_extracts(spark, source_dir)
+    features = cut_lineage(wide_features(s), "features")
+    rows = build_lifespan_dataset(s, i, r, features=features.select(*reshape.KEYS))
+    found = rank_correlations(features, rows, "Optimized_Lifespan")
+    return found.orderBy(F.abs("correlation").desc_nulls_last(), "feature")
+
+
 def certified_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many rows each replacement gives in the lifespan data set or, if none, where it is lost.
 
