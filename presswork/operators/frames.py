@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,24 @@ def sanitize_columns(df: DataFrame, edits: Sequence[tuple[str, str]] = PARAMETER
     return df.toDF(*names)
 
 
+def plain_names(names: Sequence[str]) -> list[str]:
+    """Names of ASCII letters, digits and underscores only, one for each of ``names`` and no two alike.
+
+    Every other character becomes an underscore. Where that makes two names equal, ignoring
+    case, the later one gets the first free number behind it.
+    """
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        plain = found = re.sub("[^A-Za-z0-9_]", "_", name)
+        number = 2
+        while found.lower() in taken:
+            found, number = f"{plain}_{number}", number + 1
+        taken.add(found.lower())
+        out.append(found)
+    return out
+
+
 def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
     """SQL ``UNION``: rows of all frames by name, de-duplicated."""
     out = frames[0]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from presswork.functions.numeric import nan_to_null
 from presswork.operators import reshape
-from presswork.operators.cleansing import drop_constant_columns
+from presswork.operators.cleansing import drop_constant_columns, feature_columns, fit_minmax, q
+from presswork.operators.frames import plain_names
 from presswork.plans.zones import publish, zone_path
 from presswork.session import cut_lineage
 from presswork.sources.extracts import read_declared
@@ -75,3 +79,41 @@ def pivot_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide features with constant columns kept (the input of the cleansing jobs)."""
     s = samples(spark, source_dir)
     return reshape.pivot_features(reshape.melt_conditional(s), features=reshape.conditional_feature_names(s))
+
+
+def fit_layout(runs: DataFrame) -> DataFrame:
+    """The features that vary over ``runs``, with their bounds and a plain column name for each."""
+    bounds = fit_minmax(runs, feature_columns(runs)).where("min < max").orderBy("column_name").collect()
+    names = plain_names([b["column_name"] for b in bounds])
+    rows = [(i, b["column_name"], name, b["min"], b["max"]) for i, (b, name) in enumerate(zip(bounds, names))]
+    return runs.sparkSession.createDataFrame(rows, "position int, feature string, name string, min double, max double")
+
+
+def apply_layout(runs: DataFrame, layout: DataFrame) -> DataFrame:
+    """``runs`` in the columns of a saved ``layout``, scaled by its bounds and not clipped.
+
+    A feature that ``runs`` lacks is NULL; one outside the layout is left out.
+    """
+    have = {c.lower(): c for c in runs.columns}
+
+    def scaled(row) -> Column:
+        source = have.get(row["feature"].lower())
+        value = nan_to_null(q(source).cast("double")) if source else F.lit(None).cast("double")
+        return ((value - row["min"]) / (row["max"] - row["min"])).alias(row["name"])
+
+    return runs.select(*reshape.KEYS, *map(scaled, layout.orderBy("position").collect()))
+
+
+def scale_new_runs(spark: SparkSession, source_dir: str, cutoff: datetime.date = datetime.date(2021, 1, 1)) -> DataFrame:
+    """Save the layout of the runs first sampled before ``cutoff``, and scale all later runs with it.
+
+    The layout is fitted on samples of the earlier runs alone and published as
+    ``loading.feature_layout``; the later runs are scaled from that table.
+    """
+    s = samples(spark, source_dir)
+    start = s.groupBy(F.col("Batch").alias("_run")).agg(F.min("SAMPLE_Date").alias("_start"))
+    dated = s.join(start, F.col("Batch").eqNullSafe(F.col("_run"))).drop("_run")
+    early = F.coalesce(F.col("_start") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    old, new = (wide_features(dated.where(part), drop=()) for part in (early, ~early))
+    publish(fit_layout(cut_lineage(old, "old_runs")), "loading", "feature_layout")
+    return apply_layout(new, spark.table("loading.feature_layout"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from presswork.sources.catalog import analyze_table, ensure_database, register_table
 from presswork.sources.extracts import read_delimited
+from presswork.sources.writers import append_table
 
 COUNT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
@@ -103,6 +104,22 @@ def ingest_increment(extract: DataFrame, dest: str, load_col: str = "ETL_DATE")
     return spark.createDataFrame(sorted(found.items()), schema)
 
 
+def append_increment(increment: DataFrame, table: str, load_col: str = "ETL_DATE") -> int:
+    """Append a later load to a landing table; returns the rows added.
+
+    An increment whose first load time is not later than the last one in the table counts as
+    loaded before: it is refused as a whole, adds 0 rows and leaves the table as it was.
+    """
+    spark = increment.sparkSession
+    first = increment.agg(F.min(load_col)).first()[0]
+    last = spark.table(table).agg(F.max(load_col)).first()[0]
+    if first is None or (last is not None and first <= last):
+        return 0
+    before = spark.table(table).count()
+    append_table(increment, table)
+    return spark.table(table).count() - before
+
+
 def promote(spark: SparkSession, df: DataFrame, name: str, dest_root: str, db: str = "landing",
             comments: dict[str, str] | None = None) -> tuple[str, int, int]:
     """Land one conformed extract as ``<db>.<name>`` with comments and statistics."""
