@@ -98,13 +98,22 @@ def drop_sparse_columns(
     return df.select(*[q(c) for c in df.columns if c not in drop])
 
 
-def constant_and_sparse_columns(df: DataFrame, cols: Sequence[str], pct: float = 60) -> list[str]:
-    """Columns that never vary or are at least ``pct`` percent NULL, from one aggregate."""
+def _rows(weight: str | None) -> Column:
+    """How many rows of the data a row stands for."""
+    return F.lit(1) if weight is None else q(weight)
+
+
+def constant_and_sparse_columns(df: DataFrame, cols: Sequence[str], pct: float = 60, weight: str | None = None) -> list[str]:
+    """Columns that never vary or are at least ``pct`` percent NULL, from one aggregate.
+
+    A row counts ``weight`` times if that names a column; here and in all fits that take one.
+    """
     if not cols:
         return []
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.sum(_rows(weight)).alias("n")]
     for i, c in enumerate(cols):
-        aggs += [F.min(_clean(c)).alias(f"lo{i}"), F.max(_clean(c)).alias(f"hi{i}"), F.count(_clean(c)).alias(f"v{i}")]
+        known = F.sum(F.when(_clean(c).isNotNull(), _rows(weight)).otherwise(0))
+        aggs += [F.min(_clean(c)).alias(f"lo{i}"), F.max(_clean(c)).alias(f"hi{i}"), known.alias(f"v{i}")]
     row = df.agg(*aggs).first()
     n = row["n"]
     out = []
@@ -179,11 +188,14 @@ def split_by_cardinality(
     )
 
 
-def fit_quantile_bounds(df: DataFrame, cols: Sequence[str], q_low: float) -> dict[str, tuple[float, float]]:
+def fit_quantile_bounds(
+    df: DataFrame, cols: Sequence[str], q_low: float, weight: str | None = None
+) -> dict[str, tuple[float, float]]:
     """Interpolated ``q_low`` and ``1 - q_low`` quantiles of each column's non-NULL values."""
     if not cols:
         return {}
-    qs = interpolated_quantiles(long_values(df, cols), ["column_name"], "value", {"lo": q_low, "hi": 1 - q_low})
+    values = long_values_by(df, cols, _rows(weight).alias("rows"))
+    qs = interpolated_quantiles(values, ["column_name"], "value", {"lo": q_low, "hi": 1 - q_low}, weight="rows")
     return {r["column_name"]: (r["lo"], r["hi"]) for r in qs.collect()}
 
 
@@ -238,11 +250,14 @@ def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: found.get(c) for c in cols}
 
 
-def fit_levels_and_modes(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, int], dict[str, float | None]]:
+def fit_levels_and_modes(
+    df: DataFrame, cols: Sequence[str], weight: str | None = None
+) -> tuple[dict[str, int], dict[str, float | None]]:
     """Distinct non-NULL values and the mode (smallest on ties) of each column, from one histogram."""
     if not cols:
         return {}, {}
-    hist = long_values(df, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+    values = long_values_by(df, cols, _rows(weight).alias("rows")).where(F.col("value").isNotNull())
+    hist = values.groupBy("column_name", "value").agg(F.sum("rows").alias("count"))
     stats = hist.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("levels"),
         F.max(F.struct(F.col("count"), (-F.col("value")).alias("neg"))).alias("b"),
@@ -273,6 +288,7 @@ def treat_outliers(
     max_levels: int = 5,
     keys: Sequence[str] = FEATURE_KEYS,
     features: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Categorical columns get their mode; continuous ones are masked, then mean-imputed.
 
@@ -282,13 +298,14 @@ def treat_outliers(
     cols = list(features) if features is not None else feature_columns(df, keys)
     if not cols:
         return df
-    levels, all_modes = fit_levels_and_modes(df, cols)
+    levels, all_modes = fit_levels_and_modes(df, cols, weight)
     categorical = [c for c in cols if levels[c] <= max_levels]
     continuous = [c for c in cols if levels[c] > max_levels]
     modes = {c: all_modes[c] for c in categorical}
-    bounds = fit_quantile_bounds(df, continuous, q_low)
+    bounds = fit_quantile_bounds(df, continuous, q_low, weight)
     masked_exprs = {c: _mask(c, bounds.get(c)) for c in continuous}
-    row = df.agg(*[F.avg(e).alias(f"m{i}") for i, e in enumerate(masked_exprs.values())]).first() if continuous else None
+    mean = lambda e: F.try_divide(F.sum(e * _rows(weight)), F.sum(F.when(e.isNotNull(), _rows(weight))))
+    row = df.agg(*[mean(e).alias(f"m{i}") for i, e in enumerate(masked_exprs.values())]).first() if continuous else None
     means = {c: row[f"m{i}"] for i, c in enumerate(continuous)} if continuous else {}
     out = []
     for c in df.columns:

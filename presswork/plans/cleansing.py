@@ -13,12 +13,14 @@ from presswork.operators import cleansing as ops
 from presswork.operators import profiling
 from presswork.operators import reshape
 from presswork.plans import datasets
+from presswork.plans.features import wide_features
 from presswork.plans.zones import publish
 from presswork.session import cut_lineage
 from presswork.sources.extracts import read_declared
 
 IDS = ("Run_Number", "Blanket_Serial_Number")
 LABEL = "BLK_Quality_Status_Flag"
+_UNITS = "_units"
 
 
 def wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,43 +92,58 @@ def label_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.label_distribution(datasets.build_quality_dataset(samples, inspections, features=runs), LABEL)
 
 
-def build_prepared_features(
-    quality: DataFrame,
-    ids: tuple[str, ...] = IDS,
-    label: str = LABEL,
+def prepare(
+    table: DataFrame,
+    features: list[str],
+    weight: str | None = None,
     sparse_pct: float = 60,
     row_share: float = 0.4,
     q_low: float = 0.005,
     max_levels: int = 5,
-    checkpoint_input: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Model-ready features: the whole cleansing chain, returning ``(prepared, bounds)``.
+    """The whole cleansing chain over stored rows, returning ``(prepared, bounds)``.
 
-    Features are the DOUBLE columns. Steps: drop constant and sparse columns, drop
-    sparse rows, mask outliers and impute, then min-max scale fitted on this data.
-    Lineage is cut before the fits so that each pass reads materialised rows; pass
-    ``checkpoint_input=False`` when ``quality`` is already a scan of written files.
+    Steps: drop constant and sparse features, drop sparse rows, mask outliers and impute, then
+    min-max scale fitted on this data. Other columns stay as they are. A row counts ``weight``
+    times in every fit if that names a column.
     """
-    base = quality.select(*ids, label, *[ops.q(c) for c in ops.numeric_columns(quality, (*ids, label))])
-    if checkpoint_input:
-        base = cut_lineage(base)
-    feats = ops.numeric_columns(base, (*ids, label))
     # Constant and sparse columns come from one aggregate: dropping a column does not
     # change the NULL share of the others.
-    drop = set(ops.constant_and_sparse_columns(base, feats, sparse_pct))
-    feats = [c for c in feats if c not in drop]
-    step = base.select(*[ops.q(c) for c in base.columns if c not in drop])
-    step = cut_lineage(ops.drop_sparse_rows(step, row_share, features=feats))
-    # The treatment is one projection over the checkpointed rows: cheap to evaluate twice.
-    step = ops.treat_outliers(step, q_low, max_levels, features=feats)
-    bounds = ops.fit_minmax(step, feats)
-    prepared = ops.apply_minmax(step, bounds)
-    return prepared.select(*ids, label, *[ops.q(c) for c in feats]), bounds
+    drop = set(ops.constant_and_sparse_columns(table, features, sparse_pct, weight))
+    features = [c for c in features if c not in drop]
+    step = table.select(*[ops.q(c) for c in table.columns if c not in drop])
+    step = cut_lineage(ops.drop_sparse_rows(step, row_share, features=features))
+    # The treatment is one projection over the stored rows: cheap to evaluate twice.
+    step = ops.treat_outliers(step, q_low, max_levels, features=features, weight=weight)
+    bounds = ops.fit_minmax(step, features)
+    return ops.apply_minmax(step, bounds), bounds
+
+
+def build_prepared_features(quality: DataFrame, ids: tuple[str, ...] = IDS, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
+    """Model-ready features of any table with one row per unit, returning ``(prepared, bounds)``.
+
+    Features are the numeric columns other than ``ids`` and ``label``; see ``prepare``. Where
+    all units of a run share their features, ``prepare_features`` reads far fewer rows.
+    """
+    features = ops.numeric_columns(quality, (*ids, label))
+    return prepare(cut_lineage(quality.select(*ids, label, *map(ops.q, features))), features)
 
 
 def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish ``certified.prepared_features`` and ``certified.feature_bounds``; return the features."""
-    quality = datasets.quality_dataset(spark, source_dir)
-    prepared, bounds = build_prepared_features(quality, checkpoint_input=False)
+    """Publish ``certified.prepared_features`` and ``certified.feature_bounds``; return the features.
+
+    Every unit of a run has the run's features, so all fits read one row per run, weighted by
+    its units, and the units are joined last.
+    """
+    samples, inspections, _ = datasets.plant_extracts(spark, source_dir)
+    features = cut_lineage(wide_features(samples), "features")
+    graded = datasets.build_quality_dataset(samples, inspections, features=features.select(*reshape.KEYS))
+    graded = cut_lineage(graded.select(*IDS, LABEL, *reshape.KEYS), "graded")
+    same_run = lambda a, b: F.col(f"{a}.Product").eqNullSafe(F.col(f"{b}.Product")) & F.col(f"{a}.Batch").eqNullSafe(F.col(f"{b}.Batch"))
+    units = graded.groupBy(*reshape.KEYS).agg(F.count("*").alias("units"))
+    runs = features.alias("f").join(units.alias("u"), same_run("f", "u")).select("f.*", F.col("u.units").alias(_UNITS))
+    prepared, bounds = prepare(cut_lineage(runs, "runs"), ops.feature_columns(features), _UNITS)
     publish(bounds, "certified", "feature_bounds")
-    return publish(prepared.withColumn(LABEL, F.col(LABEL)), "certified", "prepared_features")
+    scaled = [F.col(f"p.`{c}`") for c in ops.feature_columns(prepared, (*reshape.KEYS, _UNITS))]
+    out = graded.alias("g").join(prepared.alias("p"), same_run("g", "p")).select(*(F.col(f"g.{c}") for c in (*IDS, LABEL)), *scaled)
+    return publish(out, "certified", "prepared_features")

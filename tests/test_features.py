@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from presswork.operators import cleansing, profiling, reshape
 from presswork.operators import profiling_sql, reshape_sql
 from presswork.plans import cleansing as cleansing_jobs
+from presswork.plans import datasets
 from presswork.plans import features as jobs
 from presswork.plans import profiling as profiling_jobs
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
     ("normalize_parameter_names", reshape_sql.NORMALIZE_PARAMETER_NAMES_SQL),
@@ -175,3 +176,13 @@ def test_prepare_features_in_unit_range(spark, sf):
                   *[F.max(F.col(f"`{c}`")).alias(f"hi{i}") for i, c in enumerate(feats)]).first()
     for i in range(len(feats)):
         assert row[f"lo{i}"] is None or (0 <= row[f"lo{i}"] <= row[f"hi{i}"] <= 1)
+
+
+def test_fits_by_run_equal_fits_by_unit(spark, sf):
+    """Runs weighted by their units give the same features and bounds as one row per unit."""
+    found, bounds = cleansing_jobs.prepare_features(spark, sf), spark.table("certified.feature_bounds")
+    whole, whole_bounds = cleansing_jobs.build_prepared_features(datasets.quality_dataset(spark, sf))
+    assert sorted(found.columns) == sorted(whole.columns)
+    whole = whole.select(*(F.col(f"`{c}`") for c in found.columns))
+    assert sorted(rows_of(found.toPandas()), key=str) == sorted(rows_of(whole.toPandas()), key=str)
+    assert sorted(rows_of(bounds.toPandas())) == sorted(rows_of(whole_bounds.toPandas()))
