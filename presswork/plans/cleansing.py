@@ -15,7 +15,7 @@ from presswork.operators import reshape
 from presswork.plans import datasets
 from presswork.plans.features import wide_features
 from presswork.plans.zones import publish
-from presswork.session import cut_lineage
+from presswork.session import cut_lineage, working_copies
 from presswork.sources.extracts import read_declared
 
 IDS = ("Run_Number", "Blanket_Serial_Number")
@@ -135,6 +135,11 @@ def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
     Every unit of a run has the run's features, so all fits read one row per run, weighted by
     its units, and the units are joined last.
     """
+    with working_copies(spark):
+        return _prepare_runs(spark, source_dir)
+
+
+def _prepare_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     samples, inspections, _ = datasets.plant_extracts(spark, source_dir)
     features = cut_lineage(wide_features(samples), "features")
     graded = datasets.build_quality_dataset(samples, inspections, features=features.select(*reshape.KEYS))

@@ -16,7 +16,7 @@ from presswork.operators import lifespan, reshape, units
 from presswork.operators.drivers import rank_correlations
 from presswork.plans.features import wide_features
 from presswork.plans.zones import publish
-from presswork.session import cut_lineage
+from presswork.session import cut_lineage, working_copies
 from presswork.sources.extracts import read_declared
 
 
@@ -69,14 +69,15 @@ def plant_extracts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
 
 def lifespan_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``certified.lifespan_dataset`` (replacing it) and return it."""
-    s, i, r = plant_extracts(spark, source_dir)
-    return publish(build_lifespan_dataset(s, i, r), "certified", "lifespan_dataset")
+    with working_copies(spark):
+        return publish(build_lifespan_dataset(*plant_extracts(spark, source_dir)), "certified", "lifespan_dataset")
 
 
 def quality_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``certified.quality_dataset`` (replacing it) and return it."""
     s, i, _ = plant_extracts(spark, source_dir)
-    return publish(build_quality_dataset(s, i), "certified", "quality_dataset")
+    with working_copies(spark):
+        return publish(build_quality_dataset(s, i), "certified", "quality_dataset")
 
 
 def lifespan_drivers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from presswork.operators import reshape
 from presswork.operators.cleansing import drop_constant_columns, feature_columns, fit_minmax, q
 from presswork.operators.frames import plain_names
 from presswork.plans.zones import publish, zone_path
-from presswork.session import cut_lineage
+from presswork.session import cut_lineage, working_copies
 from presswork.sources.extracts import read_declared
 from presswork.sources.writers import write_delimited
 
@@ -49,7 +49,8 @@ def run_features(spark: SparkSession, source_dir: str, features: Sequence[str] |
     """Publish ``loading.run_features`` and the raw/cleaned name pairs; return the feature table."""
     s = samples(spark, source_dir)
     export_name_pairs(s)
-    return publish(wide_features(s, features=features), "loading", "run_features")
+    with working_copies(spark):
+        return publish(wide_features(s, features=features), "loading", "run_features")
 
 
 def normalize_parameter_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,5 +116,6 @@ def scale_new_runs(spark: SparkSession, source_dir: str, cutoff: datetime.date =
     dated = s.join(start, F.col("Batch").eqNullSafe(F.col("_run"))).drop("_run")
     early = F.coalesce(F.col("_start") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
     old, new = (wide_features(dated.where(part), drop=()) for part in (early, ~early))
-    publish(fit_layout(cut_lineage(old, "old_runs")), "loading", "feature_layout")
+    with working_copies(spark):
+        publish(fit_layout(cut_lineage(old, "old_runs")), "loading", "feature_layout")
     return apply_layout(new, spark.table("loading.feature_layout"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from presswork.operators import trips as ops
 from presswork.plans.zones import publish
-from presswork.session import cut_lineage
-from presswork.sources.catalog import refresh_partitions, table_location
+from presswork.session import cut_lineage, working_copies
+from presswork.sources.catalog import table_location
 from presswork.sources.extracts import read_declared
 from presswork.sources.stores import overwrite_parts
 
@@ -65,18 +65,19 @@ def add_trips(table: str, delivery: DataFrame) -> DataFrame:
     all others stay as they are. A delivery without a new trip writes nothing.
     """
     spark = delivery.sparkSession
-    delivery = cut_lineage(delivery, "delivery")
-    partitions = delivery.select(*ops.PARTITION_COLUMNS).distinct().collect()
-    touched = reduce(Column.__or__, (
-        reduce(Column.__and__, (F.col(c) == p[c] for c in ops.PARTITION_COLUMNS)) for p in partitions
-    ), F.lit(False))
-    present = spark.table(table).where(touched)
-    same = reduce(Column.__and__, (delivery[c].eqNullSafe(present[c]) for c in ops.TRIP_COLUMNS))
-    added = cut_lineage(delivery.join(present, same, "left_anti"), "new_trips")
-    if not added.isEmpty():
-        overwrite_parts(present.unionByName(added), table_location(spark, table), ops.PARTITION_COLUMNS)
-        refresh_partitions(spark, table)
-    return spark.createDataFrame(partitions, delivery.select(*ops.PARTITION_COLUMNS).schema)
+    with working_copies(spark):
+        delivery = cut_lineage(delivery, "delivery")
+        partitions = delivery.select(*ops.PARTITION_COLUMNS).distinct().collect()
+        touched = reduce(Column.__or__, (
+            reduce(Column.__and__, (F.col(c) == p[c] for c in ops.PARTITION_COLUMNS)) for p in partitions
+        ), F.lit(False))
+        present = spark.table(table).where(touched)
+        same = reduce(Column.__and__, (delivery[c].eqNullSafe(present[c]) for c in ops.TRIP_COLUMNS))
+        added = cut_lineage(delivery.join(present, same, "left_anti"), "new_trips")
+        if not added.isEmpty():
+            overwrite_parts(present.unionByName(added), table_location(spark, table), ops.PARTITION_COLUMNS)
+            spark.catalog.refreshTable(table)
+        return spark.createDataFrame(partitions, delivery.select(*ops.PARTITION_COLUMNS).schema)
 
 
 def refresh_trips_partitions(

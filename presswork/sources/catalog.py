@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from presswork.session import scoped_conf
+
 
 def ensure_database(spark: SparkSession, db: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
@@ -18,6 +21,12 @@ def _layout(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _create(spark: SparkSession, name: str, path: str, fmt: str, comment: str | None) -> None:
+    # Partitions are found in the folder, not listed in the catalog, so that a new location is complete at once.
+    with scoped_conf(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        spark.catalog.createTable(name, path=path, source=fmt, description=comment)
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -25,22 +34,25 @@ def register_table(
     fmt: str = "parquet",
     comment: str | None = None,
     column_comments: dict[str, str] | None = None,
-    partitioned: bool = False,
 ) -> None:
-    """Drop and re-create an external table over existing files, with comments."""
+    """Point an external table at existing files, with comments; partition folders become partitions.
+
+    A table of the same layout is switched in place, so its readers find the old files or the
+    new ones. For another layout the new table is complete before it takes the old one's name.
+    """
     if "." in name:
         ensure_database(spark, name.split(".")[0])
-    new_schema = spark.read.format(fmt).load(path).schema
-    if not partitioned and spark.catalog.tableExists(name) and _layout(spark.table(name).schema) == _layout(new_schema):
-        # Same layout: re-point the table in place, so readers never find it missing.
+    if not spark.catalog.tableExists(name):
+        _create(spark, name, path, fmt, comment)
+    elif _layout(spark.table(name).schema) == _layout(spark.read.format(fmt).load(path).schema):
         safe = path.replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{safe}'")
-        spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source=fmt, description=comment)
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
+        coming = f"{name}_{uuid.uuid4().hex[:12]}"
+        _create(spark, coming, path, fmt, comment)
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {coming} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
     set_column_comments(spark, name, column_comments or {})
 
 
@@ -50,12 +62,6 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
-def refresh_partitions(spark: SparkSession, name: str) -> None:
-    """Make new and rewritten partition folders of a table visible to its readers."""
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-
-
 def set_column_comments(spark: SparkSession, name: str, comments: dict[str, str]) -> None:
     present = {c.name for c in spark.catalog.listColumns(name)}
     for col, text in comments.items():

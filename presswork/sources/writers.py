@@ -65,7 +65,7 @@ def save_table(
         w.save(path)
         if before_switch:
             before_switch()
-        register_table(df.sparkSession, name, path, fmt, partitioned=bool(partition_by))
+        register_table(df.sparkSession, name, path, fmt)
     else:
         w.saveAsTable(name)
 
