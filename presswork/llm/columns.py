@@ -61,6 +61,17 @@ def with_text_columns(
     return inputs.mapInArrow(work, schema)
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with every column but ``used`` under a name of its own, and what turns its rows back.
+
+    For operators that only choose or change rows: a column of the input that is named like
+    one they add keeps its values.
+    """
+    held = [c if c in used else f"held_{i}_" for i, c in enumerate(docs.columns)]
+    back = lambda rows: rows.select(*(F.col(f"`{h}`").alias(c) for h, c in zip(held, docs.columns)))
+    return docs.toDF(*held), back
+
+
 def small_side(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """Materialise ``table`` and mark it for broadcast only if it holds at most ``rows`` narrow rows.
 

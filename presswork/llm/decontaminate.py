@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm.columns import with_text_columns
+from presswork.llm.columns import set_aside, with_text_columns
 from presswork.llm.textblock import LOWER, blocks, byte_class, exact_windows, span_hashes, word_spans
 from presswork.session import cut_lineage
 
@@ -187,9 +187,9 @@ def contaminated() -> Column:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without its contaminated documents; all others stay as they are."""
-    found = find_contamination(docs, benchmark, text_col)
-    return found.where(~contaminated()).select(*(f"`{c}`" for c in docs.columns))
+    """``docs`` without its contaminated documents; all others stay as they are, whatever their columns."""
+    held, back = set_aside(docs, text_col)
+    return back(find_contamination(held, benchmark, text_col).where(~contaminated()))
 
 
 def screen_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.columns import with_text_columns
+from presswork.llm.models import lowest_draws
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -156,7 +157,7 @@ def train_tag_costs(pages: DataFrame, html_col: str = "html", limit: int = 500)
     """Tag costs from at most ``limit`` pages with an article or main element, those of the lowest hashes."""
     page = F.col(f"`{html_col}`")
     rows = pages.where(page.rlike("<(article|main)[ >]")).select(page.alias("page"), F.xxhash64(page).alias("draw"))
-    return fit_tag_costs([r.page for r in rows.orderBy("draw").limit(limit).collect()])
+    return fit_tag_costs([r.page for r in lowest_draws(rows, pages.count(), limit)])
 
 
 def extract_main_text(

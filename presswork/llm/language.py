@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.columns import with_text_columns
-from presswork.llm.models import Adam
+from presswork.llm.models import Adam, lowest_draws
 from presswork.llm.textblock import LOWER, blocks
 
 #: Bytes in one window.
@@ -121,7 +121,7 @@ def train_language_model(
 ) -> LanguageModel | None:
     """Fit a model on at most ``limit`` labelled texts, of each a stretch of ``chars`` characters.
 
-    The texts are those of the lowest hashes, so the choice doesn't depend on the order of
+    The texts are those of the lowest hashes, copies of one text counting once, so the choice doesn't depend on the order of
     rows, and the stretch begins at a place drawn from the same hash. Rows without label or
     letters teach nothing; without any labelled text there is no model (None).
     """
@@ -134,10 +134,8 @@ def train_language_model(
             F.substring(text, (F.pmod(F.xxhash64(text), room) + 1).cast("int"), F.lit(chars)).alias("text"),
             F.col(f"`{label_col}`").cast("string").alias("label"),
         )
-        .orderBy("draw", "label")
-        .limit(limit)
-        .collect()
     )
+    rows = lowest_draws(rows, labelled.count(), limit)
     return fit([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 

@@ -16,7 +16,7 @@ from presswork.session import cut_lineage
 _LINE = byte_class(b"\n")
 _WORD = byte_class(b" \t\n\x0b\x0c\r")
 
-_PASSAGES = "passages array<struct<key:binary,line:int,lines:int,start:int,end:int>>"
+_PASSAGES = "passages array<struct<key:binary,line:int,lines:int,start:int,end:int,word:int,last_word:int>>"
 
 
 def _digest(data: bytes) -> bytes:
@@ -24,14 +24,14 @@ def _digest(data: bytes) -> bytes:
 
 
 def line_passages(texts: pa.Array, min_lines: int, min_words: int) -> list[pa.Array]:
-    """The shortest passages of every text: key, first line, number of lines, first character and end.
+    """The shortest passages of every text: key, first line, number of lines, characters and words from and to.
 
     Lines are the non-empty runs between line feeds. These are all runs of ``min_lines`` lines,
     and all shorter ones of at least ``min_words`` words. Every longer passage is made up of
     them, so whether one is found does not depend on the lines around it. Keys are 128-bit
     digests of the lines; blank lines between them do not count.
     """
-    firsts, keys, places = [np.zeros(1, dtype=np.int64)], [], [np.zeros((4, 0), dtype=np.int64)]
+    firsts, keys, places = [np.zeros(1, dtype=np.int64)], [], [np.zeros((6, 0), dtype=np.int64)]
     for _, data, offsets in blocks(texts):
         starts, ends, bounds = word_spans(data, offsets, _LINE)
         raw = data.tobytes()
@@ -52,11 +52,14 @@ def line_passages(texts: pa.Array, min_lines: int, min_words: int) -> list[pa.Ar
         np.cumsum((data & 0xC0) != 0x80, out=points[1:])
         owner = np.searchsorted(bounds, at, side="right") - 1
         origin = points[offsets[owner]]
-        places.append(np.stack([at - bounds[owner], size, points[starts[at]] - origin, points[ends[at + size - 1]] - origin]))
+        places.append(np.stack([
+            at - bounds[owner], size, points[starts[at]] - origin, points[ends[at + size - 1]] - origin,
+            np.searchsorted(word, starts[at]), np.searchsorted(word, ends[at + size - 1]),
+        ]))
         firsts.append(np.searchsorted(at, bounds[1:]) + firsts[-1][-1])
     passages = pa.StructArray.from_arrays(
         [pa.array(keys, type=pa.binary()), *map(pa.array, np.concatenate(places, axis=1).astype(np.int32))],
-        names=["key", "line", "lines", "start", "end"],
+        names=["key", "line", "lines", "start", "end", "word", "last_word"],
     )
     return [pa.ListArray.from_arrays(pa.array(np.concatenate(firsts).astype(np.int32)), passages)]
 
@@ -66,20 +69,20 @@ def _joined(parts: str) -> Column:
 
     def add(done: Column, part: Column) -> Column:
         last = F.get(done, F.size(done) - 1)
-        run = lambda start, next_line, end: F.array(F.struct(start.alias("start"), next_line.alias("next"), end.alias("end")))
+        run = lambda *values: F.array(F.struct(*(v.alias(n) for v, n in zip(values, ("start", "word", "next", "end", "last_word")))))
         after = part["line"] + part["lines"]
-        longer = F.concat(
-            F.slice(done, 1, F.size(done) - 1),
-            run(last["start"], F.greatest(last["next"], after), F.greatest(last["end"], part["end"])),
-        )
+        later = (F.greatest(last["next"], after), *(F.greatest(last[c], part[c]) for c in ("end", "last_word")))
+        longer = F.concat(F.slice(done, 1, F.size(done) - 1), run(last["start"], last["word"], *later))
         follows = (F.size(done) > 0) & (part["line"] <= last["next"])
-        return F.when(follows, longer).otherwise(F.concat(done, run(part["start"], after, part["end"])))
+        return F.when(follows, longer).otherwise(
+            F.concat(done, run(part["start"], part["word"], after, part["end"], part["last_word"]))
+        )
 
-    return F.aggregate(parts, F.from_json(F.lit("[]"), "array<struct<start:int,next:int,end:int>>"), add)
+    return F.aggregate(parts, F.from_json(F.lit("[]"), "array<struct<start:int,word:int,next:int,end:int,last_word:int>>"), add)
 
 
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_lines: int, min_words: int) -> DataFrame:
-    """Per document (``id``, ``text_hash``) its passages that stand at an earlier place, too."""
+    """Per document (``id``, ``text_hash``) its passages of ``min_words`` that stand at an earlier place, too."""
     source = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.xxhash64(f"`{text_col}`").alias("text_hash")
     )
@@ -94,10 +97,11 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_lines: in
     first = shared.groupBy("key").agg(F.min(place).alias("first"))
     again = (
         shared.join(first, "key").where(place != F.col("first"))
-        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("line", "lines", "start", "end"))).alias("parts"))
+        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("line", "lines", "start", "end", "word", "last_word"))).alias("parts"))
     )
     span = lambda r: F.struct(r["start"].alias("start"), (r["end"] - r["start"]).alias("length"))
-    return again.select("id", "text_hash", F.transform(_joined("parts"), span).alias("parts"))
+    long = F.filter(_joined("parts"), lambda r: r["last_word"] - r["word"] >= min_words)
+    return again.select("id", "text_hash", F.transform(long, span).alias("parts")).where(F.size("parts") > 0)
 
 
 def remove_repeated_passages(
@@ -109,9 +113,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut passages out of every text that stand elsewhere too; the first place of each line keeps it.
 
-    A passage is a run of at least ``min_lines`` lines, or of at least ``min_words`` words in
-    whole lines. It goes where the same lines stand at an earlier place, whatever stands around
-    them. Places are ordered by id, then text hash, then position. Where passages overlap, a
+    A passage is a run of whole lines with at least ``min_words`` words. It goes where its lines
+    stand at an earlier place, whatever stands around them: all together, or ``min_lines`` or
+    more at a time. Closing braces, list marks and other short lines that many texts share thus
+    stay. Places are ordered by id, then text hash, then position. Where passages overlap, a
     line may go from the first place of one as part of another; it still stays at its own first.
 
     Returns ``docs`` with the shortened text and a column ``removed``, the spans cut out

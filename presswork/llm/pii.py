@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.columns import with_text_columns
-from presswork.llm.models import Adam
+from presswork.llm.models import Adam, lowest_draws
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters in one window, and how far the next one begins after it.
@@ -39,6 +39,12 @@ def _luhn(digits: list[str]) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """At most 255, whatever the number of leading zeros."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of what the patterns find, in order; spans of a kind never overlap."""
     spans, last = [], 0
@@ -50,7 +56,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         if start < found.start():
             spans.append((start, 0, found.end()))
             last = found.end()
-    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _DIGIT.findall(m[0])
         if 14 <= len(digits) <= 19 and _luhn(digits):
@@ -235,10 +241,8 @@ def train_tagger(docs: DataFrame, text_col: str = "text", limit: int = 200, epoc
     """
     text = F.col(f"`{text_col}`")
     first = F.greatest(F.regexp_instr(text, F.lit("[0-9@]")) - 512, F.lit(1))
-    rows = (
-        docs.where(text.rlike("[0-9@]")).select(F.xxhash64(text).alias("draw"), F.substring(text, first, F.lit(2048)).alias("text"))
-        .orderBy("draw").limit(limit).collect()
-    )
+    rows = docs.where(text.rlike("[0-9@]")).select(F.xxhash64(text).alias("draw"), F.substring(text, first, F.lit(2048)).alias("text"))
+    rows = lowest_draws(rows, docs.count(), limit)
     windows, tags = [], []
     for (_, text) in rows:
         starts = _window_starts(_signs(text))

@@ -111,7 +111,7 @@ def test_neighbours_hide_no_repeated_passage(spark):
     long, pair = line(60), f"{line(5)}é\n{line(4)}"
     texts = [(i, f"{line(8)}\n{(long, pair)[i % 2]}\n{line(8)}") for i in range(40)]
     texts += [(50, f"{line(8)}\n" + pair.replace("\n", "\n\n")), (51, pair.split("\n")[0]), (52, long), (None, long)]
-    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(_docs(spark, texts)).collect()}
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(_docs(spark, texts), min_words=9).collect()}
     assert [out[i] for i in (0, 1, 51)] == [texts[0][1], texts[1][1], texts[41][1]]
     for i in range(2, 40):
         lines = texts[i][1].split("\n")
@@ -119,6 +119,46 @@ def test_neighbours_hide_no_repeated_passage(spark):
     assert out[50] == texts[40][1].split("\n")[0] + "\n" and out[52] == "" and out[None] == ""
 
 
+def test_short_lines_that_many_texts_share_stay(spark):
+    rng = random.Random(6)
+    code = lambda: f"def {_words(rng, 1)[0]}() {{\n  if (x) {{\n    return {rng.random()};\n  }}\n}}\n}}"
+    passage = "\n".join(" ".join(_words(rng, 6)) for _ in range(9))
+    texts = [(i, code()) for i in range(30)] + [(40, "0\n0\n0\n0"), (41, "0\n0\n0\n0")]
+    texts += [(50 + i, f"{code()}\n{passage}\n{' '.join(_words(rng, 5))}") for i in range(3)]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(_docs(spark, texts)).collect()}
+    assert all(out[i] == text for i, text in texts[:33])
+    assert all(passage not in out[i] and out[i].startswith("def ") for i in (51, 52))
+
+
+def _repeats(texts, least):
+    """Characters of every text in lines that repeat earlier, by runs of equal lines of ``least`` words or more."""
+    seen, cut = {}, {}
+    lines = {i: t.split("\n") for i, t in texts}
+    for i, own in lines.items():
+        gone = set()
+        for size in range(1, len(own) + 1):
+            for at in range(len(own) - size + 1):
+                key = tuple(own[at : at + size])
+                if len(" ".join(key).split()) >= least:
+                    if seen.setdefault(key, (i, at)) != (i, at):
+                        gone |= set(range(at, at + size))
+        cut[i] = "\n".join(line for at, line in enumerate(own) if at not in gone)
+    return cut
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(9)
+    shared = [[" ".join(_words(rng, rng.choice([3, 9, 30]))) for _ in range(rng.choice([2, 4, 7]))] for _ in range(6)]
+    texts = []
+    for i in range(60):
+        lines = [" ".join(_words(rng, 12)) for _ in range(6)]
+        at = rng.randrange(7)
+        texts.append((i, "\n".join(lines[:at] + rng.choice(shared) + lines[at:])))
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(_docs(spark, texts), min_words=25).collect()}
+    want = _repeats(texts, 25)
+    assert {i: t.strip("\n") for i, t in out.items()} == {i: t.strip("\n") for i, t in want.items()}
+
+
 def test_contamination_counts_words(spark):
     item = " ".join(f"w{i}" for i in range(20))
     bench = spark.createDataFrame([("a", item), ("b", "Short one"), ("c", None), (None, "x"), ("a", item)], "item_id string, text string")
@@ -173,6 +213,33 @@ def test_documents_stay_where_none_has_a_language_label(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
 
 
+CLASHING = "doc_id long, text string, score string, n_words string, items string, removed string, lang_pred string, n_hit string, spans string"
+
+
+def test_stages_keep_all_columns_and_their_values(spark, tmp_path):
+    """Each stage but the last gives the columns it got, also where they are named like its own."""
+    rng = random.Random(2)
+    item = " ".join(_words(rng, 30))
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    passage = "\n".join(" ".join(_words(rng, 12)) for _ in range(6))
+    texts = [" ".join(_words(rng, 40)) for _ in range(4)]
+    texts += [texts[0], f"{texts[1]} {item}", f"{texts[2]} x\n{passage}", f"own words {passage}\n{passage}", "123 456", None]
+    docs = spark.createDataFrame([(i, t, *"abcdefg") for i, t in enumerate(texts)], CLASHING)
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns, name
+        rows = found.collect()
+        assert rows and all(tuple(r)[2:] == tuple("abcdefg") for r in rows), name
+        left[name] = {r.doc_id for r in rows}
+        assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
+    everything = set(range(len(texts)))
+    assert everything - left["language"] == {8, 9} and everything - left["near duplicates"] == {4}
+    assert everything - left["test sets"] == {5}
+    tokens = dict(corpus_pipeline.STAGES)["tokens"](spark, docs.withColumn("source", F.lit("s")), str(tmp_path))
+    assert tokens.count() == len(texts)
+
+
 def test_secrets_and_their_owners(spark):
     shared = "token: abcdefghijkl0"  # made up
     texts = [(i, f"é {shared}") for i in range(4)] + [(5, "secret=token: abcdefghijklmn AKIA" + "B" * 16), (6, "0123456789abcdef" * 2), (7, None), (8, "password: short")]
@@ -199,6 +266,11 @@ def test_patterns_of_personal_data_equal_plain_expressions():
         assert pii.pattern_spans(text) == plain(text)
 
 
+def test_numbers_of_any_length_are_read():
+    text = "0" * 5000 + ".1.2.3 " + "9" * 5000 + ".1.2.3 1." + "0" * 5000 + "255.0.0"
+    assert [text[a:b][-7:] for a, kind, b in pii.pattern_spans(text) if kind == 1] == ["0.1.2.3", "255.0.0"]
+
+
 def test_the_character_model_learns_its_labels(spark):
     rng = random.Random(5)
     phone = lambda: f"+1 ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}"  # made up
