@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm import bpe, decontaminate, language, line_dedup, minhash
+from presswork.llm.columns import set_aside
 from presswork.session import cut_lineage
 
 #: Mean probability below which no language is taken as known.
@@ -22,21 +23,27 @@ LEAST_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that are like none of the labelled languages.
 
-    Where no document has a label, all documents with a letter stay.
+    Where no document has a label, or there is no column ``lang``, all documents with a letter stay.
     """
-    model = language.train_language_model(docs)
+    model = language.train_language_model(docs) if "lang" in docs.columns else None
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, model)
+    held, back = set_aside(docs, "text")
     rejected = (F.col("lang_pred") == "und") | (F.col("score") < LEAST_SCORE)
-    return found.where(~rejected).select(docs.columns)
+    return back(language.identify_language(held, model).where(~rejected))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; a document of which nothing is left goes."""
-    short = line_dedup.remove_repeated_passages(docs)
-    left = short.where(F.isnull("removed") | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages that an earlier document holds; a document of which nothing is left goes.
+
+    A column ``n_chars`` gets the new length.
+    """
+    held, back = set_aside(docs, "doc_id", "text")
+    short = line_dedup.remove_repeated_passages(held)
+    left = back(short.where(F.isnull("removed") | F.col("text").rlike(r"\S")))
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
