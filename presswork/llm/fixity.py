@@ -84,28 +84,36 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
 
     Roots are compared first. Below a differing range, its children are compared, level by
     level, so equal parts of an archive are never read again. Returns archive, offset, size and
-    ``fault``: ``altered``, ``missing`` (not in ``replica``) or ``added`` (only there). Equal or
-    empty replicas give no rows. Nulls in ``record`` count as missing.
+    ``fault``: ``altered`` (another record stands at its offset), ``missing`` (not in
+    ``replica``) or ``added`` (only there). In the differing ranges records are matched by their
+    hash first, so those that a lost or longer record only moved are no faults. Equal or empty
+    replicas give no rows. Nulls in ``record`` count as missing.
     """
     ours, theirs = (cut_lineage(fixity_tree(r.where("record is not null")), "fixity") for r in (records, replica))
     keys = ["archive", "level", "place"]
 
+    def within(tree: DataFrame, number: int, above: DataFrame | None) -> DataFrame:
+        side = tree.where(F.col("level") == number)
+        if above is None:
+            return side
+        bits = _FAN_BITS if number >= 0 else _LEAF_BITS
+        return side.join(above, (side["archive"] == above["a"]) & (F.shiftright(side["place"], bits) == above["p"]), "left_semi")
+
     def differing(number: int, above: DataFrame | None) -> DataFrame:
-        sides = []
-        for tree, name in ((ours, "ours"), (theirs, "theirs")):
-            side = tree.where(F.col("level") == number)
-            if above is not None:
-                bits = _FAN_BITS if number >= 0 else _LEAF_BITS
-                side = side.join(above, (side["archive"] == above["a"]) & (F.shiftright(side["place"], bits) == above["p"]), "left_semi")
-            hashes = F.array_sort(F.collect_list("hash")).alias(name)
-            sides.append(side.groupBy(*keys).agg(hashes, F.max("size").alias(f"size_{name}")))
-        joined = sides[0].join(sides[1], keys, "full")
-        return joined.where(~F.col("ours").eqNullSafe(F.col("theirs")))
+        sides = [within(tree, number, above).select(*keys, F.col("hash").alias(name)) for tree, name in ((ours, "ours"), (theirs, "theirs"))]
+        return sides[0].join(sides[1], keys, "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
 
     above = None
     for number in range(_LEVELS, -1, -1):
         above = cut_lineage(differing(number, above).select(F.col("archive").alias("a"), F.col("place").alias("p")), "branches")
+    copy = F.row_number().over(W.partitionBy("archive", "hash").orderBy("place")).alias("copy")
+    records_in = [cut_lineage(within(tree, -1, above).select("archive", "place", "hash", "size", copy), "records") for tree in (ours, theirs)]
+    turn = F.row_number().over(W.partitionBy("archive", "place").orderBy("hash")).alias("turn")
+    left = [
+        a.join(b, ["archive", "hash", "copy"], "left_anti").select("archive", "place", turn, F.col("size").alias(name))
+        for a, b, name in ((*records_in, "ours"), (*reversed(records_in), "theirs"))
+    ]
     fault = F.when(F.isnull("theirs"), "missing").when(F.isnull("ours"), "added").otherwise("altered")
-    return differing(-1, above).select(
-        "archive", F.col("place").alias("offset"), F.coalesce("size_ours", "size_theirs").alias("size"), fault.alias("fault")
+    return left[0].join(left[1], ["archive", "place", "turn"], "full").select(
+        "archive", F.col("place").alias("offset"), F.coalesce("ours", "theirs").alias("size"), fault.alias("fault")
     )

@@ -77,3 +77,16 @@ def test_audit_finds_each_damaged_record(spark, tmp_path):
     fixity.write_archives(records.where("archive = 2"), str(tmp_path / "warc"))
     data = b"".join(p.read_bytes() for p in sorted((tmp_path / "warc" / "archive=2").glob("part-*")))
     assert all(data[offset:].startswith(b"WARC/1.1\r\n") for archive, offset in rows if archive == 2)
+
+
+def test_a_lost_record_is_one_fault(spark):
+    """A replica written without a record moves all later ones, which are no faults."""
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 37 % 900)) for i in range(900)] + [(5, "http://a/5", None)] * 3,
+                                  "page_id long, url string, html string")
+    records = fixity.archive_pages(pages)
+    lost = records.where("page_id = 450").first()
+    found = fixity.audit_replicas(records, fixity.archive_pages(pages.where("page_id <> 450"))).collect()
+    assert [(r.archive, r.offset, r.fault) for r in found] == [(lost.archive, lost.offset, "missing")]
+    back = fixity.audit_replicas(fixity.archive_pages(pages.where("page_id <> 450")), records).collect()
+    assert [(r.offset, r.fault) for r in back] == [(lost.offset, "added")]
+    assert fixity.audit_replicas(records, records.limit(0)).count() == 903
