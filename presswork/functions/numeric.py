@@ -10,8 +10,3 @@ def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL, so that aggregates skip it as pandas does."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(~F.isnan(c), c)
-
-
-def trunc_int(c: Column) -> Column:
-    """Cast to INT truncating toward zero; NULL when the value does not fit."""
-    return c.try_cast("int")

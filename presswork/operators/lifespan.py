@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.functions.text import composite_key, normalize_serial, prefix
@@ -243,3 +243,23 @@ def trace_normalized_serials(replacements: DataFrame, inspections: DataFrame) ->
         "Impact_RowID", ID, "Serial_Number", "Run_Number", "BLK_Quality_Status_Flag", LIFE,
         F.when(F.isnull("_unit"), "none").when(same, "exact").otherwise("normalised").alias("match"),
     )
+
+
+def wear_out_curve(replacements: DataFrame, worn: str) -> DataFrame:
+    """Product-limit estimate of surviving units per product group, at each lifespan where one wore out.
+
+    A replacement for the reason ``worn`` wore out; any other was taken off still good, and
+    counts as at risk up to its lifespan. Copies of a row count once; unknown and negative
+    lifespans are left out. Rows are first counted per group and lifespan, so the running sums
+    cover distinct lifespans only.
+    """
+    counts = (
+        replacements.where("Optimized_Lifespan >= 0").dropDuplicates(["Impact_RowID"])
+        .groupBy("Product_Group", F.col("Optimized_Lifespan").alias("impressions"))
+        .agg(F.count("*").alias("units"), F.count_if(F.col("ROR") == worn).alias("worn_out"))
+    )
+    longest_first = Window.partitionBy("Product_Group").orderBy(F.desc("impressions")).rowsBetween(Window.unboundedPreceding, 0)
+    steps = counts.withColumn("at_risk", F.sum("units").over(longest_first)).where("worn_out > 0")
+    so_far = Window.partitionBy("Product_Group").orderBy("impressions").rowsBetween(Window.unboundedPreceding, 0)
+    surviving = F.product(1 - F.col("worn_out") / F.col("at_risk")).over(so_far)
+    return steps.select("Product_Group", "impressions", "at_risk", "worn_out", surviving.alias("surviving"))

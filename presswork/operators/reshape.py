@@ -148,19 +148,3 @@ def pivot_features(
         .distinct()
     )
     return merged.groupBy(*keys).pivot("Parameter", names).agg(F.avg("Value"))
-
-
-def pivot_multi(
-    df: DataFrame,
-    keys: Sequence[str],
-    on: str,
-    cells: Sequence[str],
-    value: str,
-    decimal_type: str = "decimal(4,1)",
-) -> DataFrame:
-    """Pivot on a precomputed cell label with a fixed list of cells; averages cast to a decimal.
-
-    A cell with no values, or whose average does not fit the decimal type, is NULL.
-    """
-    wide = df.groupBy(*keys).pivot(on, list(cells)).agg(F.avg(value))
-    return wide.select(*keys, *[F.col(f"`{c}`").try_cast(decimal_type).alias(c) for c in cells])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.numeric import nan_to_null
-from presswork.operators import reshape
+from presswork.operators import drifts, reshape
 from presswork.operators.cleansing import drop_constant_columns, feature_columns, fit_minmax, q
 from presswork.operators.frames import plain_names
 from presswork.plans.zones import publish, zone_path
@@ -119,3 +119,8 @@ def scale_new_runs(spark: SparkSession, source_dir: str, cutoff: datetime.date =
     with working_copies(spark):
         publish(fit_layout(cut_lineage(old, "old_runs")), "loading", "feature_layout")
     return apply_layout(new, spark.table("loading.feature_layout"))
+
+
+def process_drifts(spark: SparkSession, source_dir: str, length: int = 9) -> DataFrame:
+    """Stretches in which a machine kept a parameter above or below its target, and the runs they touched."""
+    return drifts.process_drifts(samples(spark, source_dir), length)

@@ -107,3 +107,8 @@ def trace_normalized_serials(spark: SparkSession, source_dir: str) -> DataFrame:
     traced = cut_lineage(ops.trace_normalized_serials(_replacements(spark, source_dir), inspections), "traced")
     publish(traced.where(F.col("match") == "none"), "loading", "untraced_replacements")
     return traced
+
+
+def wear_out_curve(spark: SparkSession, source_dir: str, worn: str = "WEAR") -> DataFrame:
+    """Share of each product group's units that outlast each number of impressions before wearing out."""
+    return ops.wear_out_curve(_replacements(spark, source_dir), worn)
