@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from presswork.llm.components import connected_components
 from presswork.session import cut_lineage
 
-#: Vectors in one tree.
-BLOCK = 4096
+#: Vectors in one tree, at most.
+BLOCK = 16384
+#: Numbers in the vectors of one tree, at most, which bounds a task's memory for long vectors.
+BLOCK_NUMBERS = 1 << 21
 #: Vectors that divide the space into cells, at most.
 MOST_CELLS = 256
 #: Covering radii of the levels of a tree; each is half of the one above.
-RADII = (1.0, 0.5, 0.25, 0.125)
-#: Allowance for rounding in bounds on distances.
+RADII = (0.5, 0.25, 0.125, 0.0625)
+#: Allowance for rounding in bounds on angles and on products in single precision.
 _SLACK = 1e-5
 _PAIRS_AT_ONCE = 1 << 18
+_PRODUCTS_AT_ONCE = 1 << 22
 
 
 def _unit(column: pa.Array, dim: int) -> np.ndarray:
@@ -30,8 +33,8 @@ def _unit(column: pa.Array, dim: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (a.astype(np.float32) @ b.astype(np.float32).T), 0))
+def _angles(dots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(dots, -1, 1))
 
 
 def cover(vectors: np.ndarray) -> np.ndarray:
@@ -39,6 +42,7 @@ def cover(vectors: np.ndarray) -> np.ndarray:
 
     A centre stays one on all lower levels, so the levels are nested.
     """
+    vectors = vectors.astype(np.float32)
     path = np.zeros((len(vectors), len(RADII) + 1), dtype=np.int64)
     for level, radius in enumerate(RADII, 1):
         above = path[:, level - 1]
@@ -50,27 +54,29 @@ def cover(vectors: np.ndarray) -> np.ndarray:
 
 def _net(vectors: np.ndarray, radius: float) -> np.ndarray:
     """For each vector the first centre within ``radius``; one that has none becomes a centre."""
+    least = 1 - radius**2 / 2
     owner = np.full(len(vectors), -1)
-    centres = np.zeros(0, dtype=np.int64)
+    centres, found = np.empty_like(vectors), np.zeros(len(vectors), dtype=np.int64)
+    n = 0
     for start in range(0, len(vectors), 256):
         rows = np.arange(start, min(start + 256, len(vectors)))
-        if len(centres):
-            near = _distances(vectors[rows], vectors[centres]) <= radius
-            held = near.any(axis=1)
-            owner[rows[held]] = centres[near[held].argmax(axis=1)]
-        inner = _distances(vectors[rows], vectors[rows]) <= radius
-        new = []
+        if n:
+            near = vectors[rows] @ centres[:n].T >= least
+            first = near.argmax(axis=1)
+            held = near[np.arange(len(rows)), first]
+            owner[rows[held]] = found[first[held]]
+        inner = vectors[rows] @ vectors[rows].T >= least
         for i in np.flatnonzero(owner[rows] < 0):
             if owner[rows[i]] < 0:
-                new.append(rows[i])
                 owner[rows[(owner[rows] < 0) & inner[i]]] = rows[i]
-                owner[rows[i]] = rows[i]
-        centres = np.concatenate([centres, np.array(new, dtype=np.int64)])
+                owner[rows[i]] = found[n] = rows[i]
+                centres[n] = vectors[rows[i]]
+                n += 1
     return owner
 
 
 class _Tree:
-    """Vectors in tree order; the nodes of a level are stretches of them."""
+    """Vectors in tree order; the nodes of a level are stretches of them, each with its covering angle."""
 
     def __init__(self, vectors: np.ndarray, path: np.ndarray) -> None:
         self.order = np.lexsort(path.T[::-1])
@@ -83,7 +89,7 @@ class _Tree:
             if level < path.shape[1]:
                 cut[1:] |= path[1:, level] != path[:-1, level]
                 centre = place[path[:, level]]
-                away = np.sqrt(np.maximum(2 - 2 * np.einsum("nd,nd->n", self.vectors, self.vectors[centre]), 0))
+                away = _angles(np.einsum("nd,nd->n", self.vectors, self.vectors[centre]))
             else:
                 cut[:], centre, away = True, np.arange(len(path)), np.zeros(len(path))
             cut[0] = True
@@ -99,16 +105,41 @@ def _children(tree: _Tree, level: int, nodes: np.ndarray) -> tuple[np.ndarray, n
     return first, np.searchsorted(below, ends[nodes]) - first
 
 
+def _top_pairs(a: _Tree, b: _Tree, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of top nodes that may hold links: their centres' angle is at most ``reach`` and both covering angles.
+
+    With two more numbers in each vector, ``x * y >= cos(p + q)`` becomes one product per pair,
+    since ``cos(p + q) = cos p * cos q - sin p * sin q``. The angles add up to half a turn at
+    most: no top node covers more than a sixth of a turn, and neither does ``reach``.
+    """
+
+    def extended(tree: _Tree, more: float, sign: int) -> np.ndarray:
+        _, _, centre, covered = tree.levels[0]
+        angle = covered + more
+        return np.column_stack([tree.vectors[centre], np.sin(angle), sign * np.cos(angle)]).astype(np.float32)
+
+    left, right = extended(a, reach, -1), extended(b, 0, 1).T
+    step = max(_PRODUCTS_AT_ONCE // right.shape[1], 1)
+    for start in range(0, len(left), step):
+        i, j = np.divmod(np.flatnonzero(left[start : start + step] @ right >= -_SLACK), right.shape[1])
+        yield i + start, j
+
+
 def linked_nodes(a: _Tree, b: _Tree, cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Level and numbers of node pairs all of whose vectors are linked with each other.
 
-    Pairs of nodes that are farther apart than their radii allow are dropped; those surely
+    Pairs of nodes that are farther apart than their covering angles allow are dropped; those surely
     within reach are taken whole; others give way to the pairs of their children. On the last
     level nodes are single vectors, whose cosine decides.
     """
-    reach = np.sqrt(2 - 2 * cosine)
-    near = _distances(a.vectors[a.levels[0][2]], b.vectors[b.levels[0][2]]) <= a.levels[0][3][:, None] + b.levels[0][3] + reach + _SLACK
-    stack = [(0, *np.nonzero(near))]
+    reach = float(np.arccos(cosine))
+    for i, j in _top_pairs(a, b, reach):
+        yield from _descend(a, b, cosine, reach, [(0, i, j)])
+
+
+def _descend(
+    a: _Tree, b: _Tree, cosine: float, reach: float, stack: list[tuple[int, np.ndarray, np.ndarray]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     last = len(a.levels) - 1
     while stack:
         level, i, j = stack.pop()
@@ -120,7 +151,7 @@ def linked_nodes(a: _Tree, b: _Tree, cosine: float) -> Iterator[tuple[int, np.nd
             linked = dots >= cosine
             yield level, i[linked], j[linked]
             continue
-        away = np.sqrt(np.maximum(2 - 2 * dots, 0))
+        away = _angles(dots)
         radii = a.levels[level][3][i] + b.levels[level][3][j]
         whole = away + radii <= reach - _SLACK
         yield level, i[whole], j[whole]
@@ -209,13 +240,15 @@ def near_vectors(
     ``component_id`` (smallest id that links reach, its own included) and ``kept`` (its id is that).
 
     The space is divided into cells around up to ``MOST_CELLS`` vectors, and cells into trees of
-    at most ``BLOCK`` vectors. Cells too far apart by their radii are never paired; for other
-    pairs of trees, both are traversed at once. Links are counted in the task, so that a dense
+    about ``BLOCK`` vectors. Cells too far apart by their covering angles are never paired; for other
+    pairs of trees, both are traversed at once. ``cosine`` is 0.5 or more. Links are counted in the task, so that a dense
     group of any size gives one row per vector and pair of trees, not one per link.
 
     Null, empty and zero vectors, and those with a null or non-finite part, link with nothing.
     Copies link with each other. A null id is never the smallest. Other columns are ignored.
     """
+    if not 0.5 <= cosine <= 1:
+        raise ValueError("cosine must be between 0.5 and 1")
     vector = F.col(f"`{vector_col}`").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     table = cut_lineage(
@@ -235,24 +268,25 @@ def near_vectors(
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dims = batch["dim"].to_numpy()
-            cell, away = np.zeros(len(dims), dtype=np.int32), np.ones(len(dims))
+            cell, away = np.zeros(len(dims), dtype=np.int32), np.zeros(len(dims))
             for dim in np.unique(dims):
                 own = np.flatnonzero(dims == dim)
                 if dim in pivots:
-                    found = _distances(_unit(batch["vector"].take(pa.array(own)), int(dim)), pivots[dim])
+                    found = _angles(_unit(batch["vector"].take(pa.array(own)), int(dim)) @ pivots[dim].T)
                     cell[own], away[own] = found.argmin(axis=1), found.min(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(away)], names=[*batch.schema.names, "cell", "away"])
 
     kind = held.schema["vector"].dataType.simpleString()
     settled = cut_lineage(held.mapInArrow(settle, f"row long, dim int, vector {kind}, cell int, away double"), "cells")
-    cells = settled.groupBy("dim", "cell").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
+    size = F.least(F.lit(BLOCK), F.ceil(BLOCK_NUMBERS / F.col("dim")))
+    cells = settled.groupBy("dim", "cell").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / size).alias("n_blocks"))
     known = cells.where(F.col("dim").isin(list(pivots))).collect() if pivots else []
-    reach = float(np.sqrt(2 - 2 * cosine)) + _SLACK
+    reach = float(np.arccos(cosine)) + _SLACK
     pairs = [
         (a.dim, a.cell, b.cell, a.n_blocks, b.n_blocks)
         for a in known for b in known
         if a.dim == b.dim and a.cell <= b.cell
-        and _distances(pivots[a.dim][[a.cell]], pivots[b.dim][[b.cell]])[0, 0] <= a.radius + b.radius + reach
+        and _angles(pivots[a.dim][a.cell] @ pivots[b.dim][b.cell]) <= a.radius + b.radius + reach
     ]
     spark = vectors.sparkSession
     near = spark.createDataFrame(pairs, "dim int, a int, b int, n_a long, n_b long").unionByName(
