@@ -15,14 +15,22 @@ from presswork.llm.models import lowest_draws
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    # a > in a quoted value doesn't end the tag
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Words in a class, id or role that mark an element as no part of the article.
-_ASIDE = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal|newsletter|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|comments?|replies|respond|related|share|social)(?![a-z])", re.I)
+#: Words in a class, id or role that mark an element as no part of the article,
+_ASIDE = {
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+    "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "popup", "promo", "related", "replies", "reply", "respond", "share", "sidebar", "social", "sponsored",
+}
+#: and those that may stand beside them in one name; with any other word the name means something else.
+_HOLDERS = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "left", "links", "list",
+    "main", "outer", "page", "post", "posts", "right", "section", "site", "slot", "top", "widget", "wrap", "wrapper",
+}
 _DROPPED = {"nav", "aside", "footer", "form", "button", "select", "head", "dialog", "menu"}
 _LANDMARKS = {"article", "main"}
 _EMPTY = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
@@ -35,25 +43,40 @@ _BLOCKS = {
 _SELF_CLOSING = {"p", "li", "td", "th", "tr", "dd", "dt", "option"}
 
 
-def page_tokens(page: str) -> list[tuple[str, str, bool]]:
-    """Texts and tags of a page in order: tag name (empty for text), text, and whether it is in a landmark.
+def _aside(attributes: str) -> bool:
+    """Whether a class, id or role names a part of the page that belongs to no article."""
+    for value in _NAMED.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+            if words & _ASIDE and words <= _ASIDE | _HOLDERS:
+                return True
+    return False
 
-    What stands in menus, forms and other elements that are never part of an article is left out.
+
+def page_tokens(page: str, by_name: bool = True) -> list[tuple[str, str, int]]:
+    """Texts and tags of a page in order: tag name (empty for text), text, and number of the marked article around it.
+
+    An article is marked by an outermost ``article`` or ``main`` element; 0 is outside of all.
+
+    What stands in menus, forms and other elements that are never part of an article is left out,
+    ``by_name`` also elements whose class, id or role says so.
     """
-    out: list[tuple[str, str, bool]] = []
+    out: list[tuple[str, str, int]] = []
     open_tags: list[tuple[str, bool]] = []
-    at = dropped = landmarks = 0
+    open_names = Counter()
+    at = dropped = landmarks = articles = 0
 
     def text(end: int) -> None:
         if end > at and not dropped:
-            out.append(("", page[at:end], landmarks > 0))
+            out.append(("", page[at:end], articles if landmarks else 0))
 
-    def close(place: int) -> None:
+    def close() -> str:
         nonlocal dropped, landmarks
-        for name, aside in open_tags[place:]:
-            dropped -= aside
-            landmarks -= name in _LANDMARKS
-        del open_tags[place:]
+        name, aside = open_tags.pop()
+        open_names[name] -= 1
+        dropped -= aside
+        landmarks -= name in _LANDMARKS
+        return name
 
     for found in _TOKEN.finditer(page):
         text(found.start())
@@ -63,23 +86,23 @@ def page_tokens(page: str) -> list[tuple[str, str, bool]]:
         name = found[3].lower()
         if found[2]:
             if not dropped:
-                out.append(("/" + name, "", landmarks > 0))
+                out.append(("/" + name, "", articles if landmarks else 0))
             # an end tag closes its element and all inside it; without one it means nothing
-            place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if place is not None:
-                close(place)
+            while open_names[name] and close() != name:
+                pass
             continue
         if name in _SELF_CLOSING and open_tags and open_tags[-1][0] == name:
-            close(len(open_tags) - 1)
-        aside = name in _DROPPED or name not in ("html", "body", "main", "article") and any(
-            _ASIDE.search(value) for value in _NAMED.findall(found[4]))
+            close()
+        aside = name in _DROPPED or by_name and name not in ("html", "body", "main", "article") and _aside(found[4])
         aside |= name == "header" and not landmarks
         if name not in _EMPTY:
             open_tags.append((name, aside))
+            open_names[name] += 1
             dropped += aside
+            articles += name in _LANDMARKS and not landmarks
             landmarks += name in _LANDMARKS
         if not dropped:
-            out.append((name, "", landmarks > 0 and name not in _LANDMARKS))
+            out.append((name, "", articles if landmarks and name not in _LANDMARKS else 0))
     text(len(page))
     return out
 
@@ -94,13 +117,13 @@ def fit_tag_costs(pages: list[str]) -> dict[str, float]:
     """
     inside, total, longest, articles = Counter(), Counter(), 10, []
     for page in pages:
-        tokens = page_tokens(page)
+        tokens = page_tokens(page, by_name=False)  # not every site names its page parts
         if not any(name in _LANDMARKS for name, _, _ in tokens):
             continue
         for name, text, marked in tokens:
             if name:
                 total[name] += 1
-                inside[name] += marked and name.lstrip("/") not in _LANDMARKS
+                inside[name] += marked > 0 and name.lstrip("/") not in _LANDMARKS
             elif not marked:
                 longest = max(longest, len(text.split()))
         articles.append([
@@ -127,24 +150,27 @@ def _keep_whole(article: list[tuple[str, int]], costs: dict[str, float]) -> None
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
-    """Text blocks of the stretch with the highest sum of words less tag costs."""
+    """Text blocks of the stretch with the highest sum of words less tag costs.
+
+    If it takes words from marked articles, those articles are the text, from end to end.
+    """
     tokens = page_tokens(page)
-    marked = any(inside and not name and text.strip() for name, text, inside in tokens)
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (name, text, inside) in enumerate(tokens):
-        if name:
-            if not marked or not inside and name not in _LANDMARKS:
-                total -= costs.get(name, costs["*"])
-        elif inside or not marked:
-            total += len(text.split())
+    for i, (name, text, _) in enumerate(tokens):
+        total += -costs.get(name, costs["*"]) if name else len(text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    chosen = {article for name, text, article in tokens[slice(*region)] if article and not name and text.strip()}
+    if chosen:
+        tokens = [(name, text if name or article in chosen else " ", article) for name, text, article in tokens]
+    else:
+        tokens = tokens[slice(*region)]
     blocks, current = [], []
-    for name, text, inside in [*tokens[slice(*region)], ("p", "", True)]:
+    for name, text, _ in [*tokens, ("p", "", 0)]:
         if not name:
-            current.append(text if inside or not marked else " ")
+            current.append(text)
         elif name == "br":
             current.append(" ")
         elif name.lstrip("/") in _BLOCKS:
@@ -166,8 +192,8 @@ def extract_main_text(
     """Add the main text of every page as column ``text``, replacing one of that name.
 
     Words count for a stretch and tags against it, by ``costs``; one scan over a page finds
-    the best contiguous stretch. Where a page marks an article, tags inside the mark cost
-    nothing, and words outside are left out.
+    the best contiguous stretch. Where that lies in an article that the page marks, the whole
+    article is taken and words outside are left out.
     Menus, forms, notices, adverts and reader comments are left out inside it, too. Character
     references are decoded, white space in a block becomes one blank, and blocks are joined by
     an empty line. Broken and cut-off markup is read as far as it goes.

@@ -1,6 +1,7 @@
 """Operators on vectors, pages and links against brute force. All rows are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -65,6 +66,35 @@ def test_articles_keep_text_behind_tags_that_also_stand_outside():
     assert html.main_text(beside, html.fit_tag_costs([beside])) == want
 
 
+def test_names_and_quotes_that_only_look_like_page_parts():
+    costs = html.fit_tag_costs(["<body><nav>menu</nav><article><h1>A</h1><p>words in it</article><div>beside</div>"] * 3)
+    page = (
+        '<body><article><section id="related-work"><p class="notice-period">One month <a title="1 > 0">is</a> usual'
+        "</section><p it's=odd>Kept<div class='related-posts'>More</div><div id=cookieNotice>Agree</div><p class=\"share\">Tell</article>"
+    )
+    assert html.main_text(page, costs) == "One month is usual\n\nKept"
+    assert html.main_text(page.replace("article>", "div>"), costs) == "One month is usual\n\nKept"
+
+
+def test_scores_choose_among_marked_articles():
+    """Short cards that are marked as articles, too, stay out; the long article is whole to its last word."""
+    tags = "<div><ul><li></ul></div>" * 5
+    costs = html.fit_tag_costs([f"<body>{tags}<article><p>{'word ' * 50}</article>{tags}<div>{'other ' * 9}</div>"] * 3)
+    page = f"<body><article><p>{'long ' * 99}{tags}<p>end</article>{tags}<article><p>next story</article>"
+    assert html.main_text(page, costs) == ("long " * 99).strip() + "\n\nend"
+    assert html.main_text(page, dict.fromkeys(costs, 0)).endswith("next story")
+
+
+def test_open_tags_take_linear_time():
+    def seconds(n):
+        start = time.process_time()
+        html.page_tokens("<b></i>" * n + "<a title='" * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * seconds(8_000) + 0.5
+
+
 def test_audit_finds_each_damaged_record(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "é" * (i * 37 % 5000)) for i in range(2500)] + [(None, None, None), (7, "u", None)], "page_id long, url string, html string")
     records = fixity.archive_pages(pages)
