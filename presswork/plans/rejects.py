@@ -37,7 +37,7 @@ def run_outcomes(quality: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(runs: DataFrame, names: list[str]) -> DataFrame:
+def model_inputs(runs: DataFrame, names: list[str]) -> DataFrame:
     """Add the features of each run as columns ``f0``, ``f1`` and so on; one that ``runs`` lacks is missing."""
     have = {c.lower(): c for c in runs.columns}
     value = lambda name: nan_to_null(q(have[name.lower()]).cast("double")) if name.lower() in have else F.lit(None).cast("double")
@@ -46,7 +46,7 @@ def _inputs(runs: DataFrame, names: list[str]) -> DataFrame:
 
 def fit_reject_model(runs: DataFrame, names: list[str], trees: int = 40, depth: int = 4) -> PipelineModel:
     """Fit the share of rejected units on the features ``names`` of runs with ``units`` and ``rejected``."""
-    rows = _inputs(runs, names).select(
+    rows = model_inputs(runs, names).select(
         *(f"f{i}" for i in range(len(names))), (F.col("rejected") / F.col("units")).alias("share"), F.col("units").cast("double").alias("weight")
     )
     forest = RandomForestRegressor(labelCol="share", weightCol="weight", predictionCol="predicted_share", numTrees=trees, maxDepth=depth,
@@ -57,7 +57,7 @@ def fit_reject_model(runs: DataFrame, names: list[str], trees: int = 40, depth:
 
 def predict_rejects(model: PipelineModel, runs: DataFrame, names: list[str]) -> DataFrame:
     """``runs`` with ``predicted_share``."""
-    return model.transform(_inputs(runs, names)).select(*map(q, runs.columns), "predicted_share")
+    return model.transform(model_inputs(runs, names)).select(*map(q, runs.columns), "predicted_share")
 
 
 def _fold(salt: int) -> Column:
