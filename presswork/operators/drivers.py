lifespan_drivers: rank outcomes where they lie instead of joining ranks back

Symptom: lifespan_drivers shuffled 330 MB and read back 385 MB to correlate 0.09 GB of input.
Evidence: The counted outcomes of every group of features were shuffled for a histogram, for its slices, for two steps of ranking, and again to join the ranks back to their runs.
Fix: Outcomes are dealt into slices by value once, while they are few; each group's rows then move once, are ranked within their slice and moved up by the rows before it. Rows carry numbers instead of feature names and run keys.
Effect: at 1 GB of input CPU 1462 -> 1130 s, shuffle 2.80 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.43 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 654 -> 437 MB; at 6 GB of input CPU 4806 -> 3656 s, shuffle 17.02 -> 10.32 GB, spill 0.16 -> 0.16 GB, read 2.69 -> 2.42 GB, longest task 93 -> 32 s, peak JVM execution memory of a task 873 -> 940 MB; with hot keys, at 1 GB of input CPU 1321 -> 1085 s, shuffle 2.75 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 654 -> 437 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.operators.cleansing import feature_columns, long_values_by
-from presswork.operators.ranks import centred_ranks
+from presswork.operators.ranks import centred_ranks, centred_ranks_of_rows, deal_by_value
 from presswork.session import cut_lineage
 
 
@@ -27,31 +27,32 @@ def rank_correlations(features: DataFrame, outcomes: DataFrame, outcome: str, ke
     names = feature_columns(features, keys)
     run = F.struct(*keys).alias("run")
     counted = outcomes.where(F.col(outcome).isNotNull()).groupBy(run, F.col(outcome).alias("outcome")).agg(F.count("*").alias("rows"))
-    counted = cut_lineage(counted, "outcomes")
-    sizes = counted.groupBy("run").agg(F.sum("rows").alias("rows"))
+    counted = cut_lineage(deal_by_value(counted, "outcome"), "outcomes")
+    # Counted rows meet every group of features, so they carry short numbers in place of names and keys.
+    every = features.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, number int")
+    sizes = counted.groupBy("run").agg(F.sum("rows").alias("rows")).withColumn("run_id", F.monotonically_increasing_id())
+    sizes = cut_lineage(sizes, "runs")
     values = long_values_by(features, names, run).where(F.col("value").isNotNull()).join(sizes, "run")
     values = cut_lineage(values.withColumnRenamed("column_name", "feature"), "values")
 
     same_runs = Window.partitionBy("known", "n_runs")
-    reach = values.groupBy("feature").agg(F.bit_xor(F.xxhash64("run")).alias("known"), F.count("*").alias("n_runs"))
-    reach = reach.select("feature", F.min("feature").over(same_runs).alias("like"))
+    reach = values.groupBy("feature").agg(F.bit_xor(F.xxhash64("run_id")).alias("known"), F.count("*").alias("n_runs"))
+    reach = reach.join(every, "feature").select("feature", "number", F.min("number").over(same_runs).alias("like"))
     reach = cut_lineage(reach, "reach")
-    members = values.join(reach.where("feature = like"), "feature").select("like", "run")
+    members = values.join(reach.where("number = like"), "feature").select("like", "run", "run_id")
 
-    ranked = cut_lineage(counted.join(members, "run"), "ranked")
-    places = centred_ranks(ranked, ["like"], "outcome", "rows").select("like", "outcome", F.col("rank").alias("y"))
-    placed = ranked.join(places, ["like", "outcome"])
-    by_run = placed.groupBy("like", "run").agg(F.sum(F.col("rows") * F.col("y")).alias("sum_y"), F.sum(F.col("rows") * F.col("y") * F.col("y")).alias("yy"))
+    ranked = cut_lineage(counted.join(members, "run").drop("run"), "ranked")
+    placed = centred_ranks_of_rows(ranked, "like", "outcome", "rows").withColumnRenamed("rank", "y")
+    by_run = placed.groupBy("like", "run_id").agg(F.sum(F.col("rows") * F.col("y")).alias("sum_y"), F.sum(F.col("rows") * F.col("y") * F.col("y")).alias("yy"))
 
     x = centred_ranks(values, ["feature"], "value", "rows").select("feature", "value", F.col("rank").alias("x"))
-    joined = values.join(x, ["feature", "value"]).join(reach, "feature").join(by_run, ["like", "run"])
+    joined = values.join(x, ["feature", "value"]).join(reach, "feature").join(by_run, ["like", "run_id"])
     sums = joined.groupBy("feature").agg(
         F.sum("rows").alias("rows"), F.sum(F.col("x") * F.col("sum_y")).alias("xy"),
         F.sum(F.col("rows") * F.col("x") * F.col("x")).alias("xx"), F.sum("yy").alias("yy"),
     )
     spread = F.sqrt("xx") * F.sqrt("yy")
     correlation = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / spread)))
-    every = features.sparkSession.createDataFrame([(n,) for n in names], "feature string")
     return every.join(sums, "feature", "left").select(
         "feature", F.coalesce("rows", F.lit(0)).alias("rows"), correlation.alias("correlation")
     )

@@ -105,6 +105,36 @@ def centred_ranks(df: DataFrame, groups: Sequence[str], value: str, weight: str
     return spans.select(*groups, value, rank.alias("rank"), F.col("_n").alias("n"))
 
 
+def deal_by_value(df: DataFrame, value: str) -> DataFrame:
+    """``df`` in slices of about equal size, numbered as ``slice`` in the order of ``value``.
+
+    Equal values share a slice. Write the result before using it twice, so that both uses
+    see the same slices.
+    """
+    return df.repartitionByRange(_partitions(df), value).withColumn("slice", F.spark_partition_id())
+
+
+def centred_ranks_of_rows(df: DataFrame, group: str, value: str, weight: str) -> DataFrame:
+    """Every row of ``df`` with the ``rank`` of its value within its group, less the group's mean rank.
+
+    Equal values share the mean of their ranks, and a row counts ``weight`` times. ``df`` has the
+    slices of ``deal_by_value``. Each slice of a group is ranked by itself and then moved up by the
+    rows of the slices before it, so no task holds a whole group and the rows move only once.
+    """
+    of_group = Window.partitionBy(group)
+    sizes = df.groupBy(group, "slice").agg(F.sum(weight).alias("_size")).select(
+        group, "slice", F.sum("_size").over(of_group).alias("_n"),
+        (F.sum("_size").over(of_group.orderBy("slice")) - F.col("_size")).alias("_before"),
+    )
+    up_to = F.sum(weight).over(Window.partitionBy(group, "slice").orderBy(value))
+    equal = F.sum(weight).over(Window.partitionBy(group, "slice", value))
+    last = F.col("_before") + F.col("_up_to")
+    return (
+        df.withColumn("_up_to", up_to).withColumn("_equal", equal).join(sizes, [group, "slice"])
+        .select(*df.columns, ((2 * last - F.col("_equal") - F.col("_n")) / 2).alias("rank"))
+    )
+
+
 def lower_median_rank(n: Column) -> Column:
     """Rank ``ceil(n / 2)``: the lower middle value, an observed value."""
     return F.floor((n + 1) / 2).cast("bigint")

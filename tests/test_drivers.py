@@ -1,11 +1,13 @@
 """Rank correlations against pandas over the whole data set."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from presswork.operators.drivers import rank_correlations
+from presswork.operators.ranks import centred_ranks_of_rows, deal_by_value
 from presswork.plans import datasets
 
 
@@ -48,3 +50,23 @@ def test_perfect_order_gives_one(spark):
     found = {r["feature"]: r["correlation"] for r in rank_correlations(features, outcomes, "y").collect()}
     assert found == {"up": 1.0, "down": -1.0}
     assert {r["correlation"] for r in rank_correlations(features, outcomes.limit(0), "y").collect()} == {None}
+
+
+def test_ranks_of_rows_across_slices(spark):
+    """Ties, weights and a value that most rows share, in groups that span several slices."""
+    rng = random.Random(5)
+    rows = [(rng.choice("ab"), i, rng.choice([7, 7, *range(40)]), rng.randrange(1, 4)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, id int, v int, w int")
+    dealt = spark.createDataFrame(deal_by_value(df, "v").collect(), "g string, id int, v int, w int, slice int")
+    assert dealt.select("slice").distinct().count() > 1
+    for r in centred_ranks_of_rows(dealt, "g", "v", "w").collect():
+        group = [x for x in rows if x[0] == r["g"]]
+        below, above = (sum(x[3] for x in group if keep(x[2])) for keep in (lambda v: v < r["v"], lambda v: v > r["v"]))
+        assert r["rank"] == (below - above) / 2, r
+
+
+def test_outcomes_are_ranked_without_joining_ranks_back(spark):
+    features = spark.range(60).selectExpr("'p' Product", "string(id) Batch", "double(id) x", "if(id < 40, double(id), null) y")
+    outcomes = features.selectExpr("Product", "Batch", "int(Batch) % 7 life")
+    plan = rank_correlations(features, outcomes, "life")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Join \[like#\d+, outcome#\d+", plan)
