materialize_trips: gather trips by partition before they are labelled

Symptom: materialize_trips shuffled 184 MB to publish trips read from 0.03 GB.
Evidence: 128 of the 184 MB were the shuffle that brings the trips of a partition together; it moved every label and calendar column, which can be added anywhere.
Fix: The plain trips are brought together by partition, and labels and calendar columns are added where they lie. A task gets a third of the usual bytes, since its rows grow before it writes them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 560 s, shuffle 1.78 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 252 -> 210 MB; at 6 GB of input CPU 1721 -> 1716 s, shuffle 10.66 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 564 -> 570 s, shuffle 1.79 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 252 -> 210 MB.

@@ -99,6 +99,16 @@ def add_calendar_columns(trips: DataFrame) -> DataFrame:
     return trips.withColumns(cols)
 
 
+def gather_partitions(trips: DataFrame) -> DataFrame:
+    """Bring the trips of each partition of the trips table together.
+
+    Meant for trips without labels and calendar columns, which more than double a row. Those are
+    then added where the trips lie, and a write by partition needs no further shuffle.
+    """
+    keys = {"_year": F.year("pickup_datetime"), "_month": F.month("pickup_datetime")}
+    return trips.withColumns(keys).hint("rebalance", "taxi_type", *keys).drop(*keys)
+
+
 def unified_trips(
     yellow: DataFrame,
     green: DataFrame,
@@ -107,11 +117,16 @@ def unified_trips(
     payment_types: DataFrame,
     trip_types: DataFrame,
     vendors: DataFrame,
+    gathered: bool = False,
 ) -> DataFrame:
-    """The trips table the reports read: union, labels and calendar columns."""
-    return add_calendar_columns(
-        enrich_trips(union_feeds(yellow, green), zones, rate_codes, payment_types, trip_types, vendors)
-    )
+    """The trips table the reports read: union, labels and calendar columns.
+
+    ``gathered`` trips lie together by partition, ready to be written.
+    """
+    trips = union_feeds(yellow, green)
+    if gathered:
+        trips = gather_partitions(trips)
+    return add_calendar_columns(enrich_trips(trips, zones, rate_codes, payment_types, trip_types, vendors))
 
 
 # ---------------------------------------------------------------- reports over the trips table

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presswork.operators import trips as ops
 from presswork.plans.zones import publish
-from presswork.session import cut_lineage, working_copies
+from presswork.session import cut_lineage, scoped_conf, working_copies
 from presswork.sources.catalog import table_location
 from presswork.sources.extracts import read_declared
 from presswork.sources.stores import overwrite_parts
@@ -23,10 +23,10 @@ from presswork.sources.stores import overwrite_parts
 LOOKUPS = ("taxi_zones", "rate_codes", "payment_types", "trip_types", "taxi_vendors")
 
 
-def trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def trips(spark: SparkSession, source_dir: str, gathered: bool = False) -> DataFrame:
     """The unified, labelled trips with calendar columns, built lazily from the feeds."""
     feeds = [read_declared(spark, source_dir, n) for n in ("yellow_trips", "green_trips", *LOOKUPS)]
-    return ops.unified_trips(*feeds)
+    return ops.unified_trips(*feeds, gathered=gathered)
 
 
 def trips_input(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
@@ -47,14 +47,26 @@ def enrich_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.enrich_trips(feeds, *[read_declared(spark, source_dir, n) for n in LOOKUPS])
 
 
+def publish_gathered(trips: DataFrame, name: str) -> DataFrame:
+    """Publish ``reports.<name>`` from trips that were gathered by partition before they were labelled.
+
+    Labels and calendar columns make a trip up to three times as large, so a task is given a third
+    of the usual bytes before them and holds no more than usual when it writes.
+    """
+    spark, size = trips.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size))
+    with scoped_conf(spark, {size: str(usual // 3)}):
+        return publish(trips, "reports", name, partition_by=ops.PARTITION_COLUMNS, gathered=True)
+
+
 def materialize_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild ``reports.trips`` in full, partitioned by taxi type, year and month; return it.
 
     The returned table keeps the unified column order (a partitioned table lists its
     partition columns last).
     """
-    t = trips(spark, source_dir)
-    return publish(t, "reports", "trips", partition_by=ops.PARTITION_COLUMNS).select(*t.columns)
+    t = trips(spark, source_dir, gathered=True)
+    return publish_gathered(t, "trips").select(*t.columns)
 
 
 def add_trips(table: str, delivery: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ _published: dict[str, list[str]] = defaultdict(list)
 
 
 def publish(df: DataFrame, zone: str, name: str, partition_by: tuple[str, ...] = (),
-            before_switch: Callable[[], None] | None = None) -> DataFrame:
+            before_switch: Callable[[], None] | None = None, gathered: bool = False) -> DataFrame:
     """Write ``df`` as external table ``<zone>.<name>`` (replacing it) and return it read back.
 
     Each publication goes to a new version folder and the table is re-pointed at it,
@@ -44,12 +44,13 @@ def publish(df: DataFrame, zone: str, name: str, partition_by: tuple[str, ...] =
     ``EARLIER_VERSIONS`` stay besides the current one. Reading the written table back cuts the lineage:
     later steps and retries start from the files, not from the raw extracts.
     ``before_switch`` runs before the table is re-pointed and may raise to keep the old one.
+    ``gathered`` rows lie together by partition already, so they are written as they lie.
     """
     spark = df.sparkSession
     ensure_database(spark, zone)
     table = f"{zone}.{name}"
     path = new_dir(f"{zone_path(spark, zone, name)}/version={uuid.uuid4().hex[:12]}")
-    save_table(df, table, path, partition_by=partition_by, before_switch=before_switch)
+    save_table(df, table, path, partition_by=partition_by, before_switch=before_switch, gathered=gathered)
     versions = _published[zone_path(spark, zone, name)]
     versions.append(path)
     while len(versions) > EARLIER_VERSIONS + 1:

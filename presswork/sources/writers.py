@@ -50,16 +50,18 @@ def save_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     before_switch: Callable[[], None] | None = None,
+    gathered: bool = False,
 ) -> None:
     """Write and register a catalog table; external when ``path`` is given.
 
     An external table is written first, to a folder that its readers do not use yet, and
     re-pointed afterwards, so a failed write leaves the old rows in place.
     ``before_switch`` runs between the two steps and may raise to keep the old rows.
+    Rows are brought together by partition first, unless they are ``gathered`` already.
     """
     w = df.write.format(fmt).mode(mode)
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = df if gathered else df.hint("rebalance", *partition_by)
         w = df.write.format(fmt).mode(mode).partitionBy(*partition_by)
     if path:
         w.save(path)

@@ -64,3 +64,25 @@ def test_reports_from_published_table(spark, sf):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trip_year" in plan
     assert_same(jobs.trips_by_payment(spark, sf, table="reports.trips"), sql.TRIPS_BY_PAYMENT_SQL, sf)
+
+
+def test_trips_are_gathered_before_they_are_labelled(spark, sf):
+    """The shuffle by partition carries no label, and neither rows nor columns change."""
+    gathered, plain = jobs.trips(spark, sf, gathered=True), jobs.trips(spark, sf)
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1
+    assert "_zone" not in plan[plan.index("RebalancePartitions"):].split("Aggregate")[0]
+    assert gathered.columns == plain.columns
+    rows = lambda df: sorted(r[0] for r in df.select(F.xxhash64(*df.columns)).collect())
+    assert rows(gathered) == rows(plain)
+
+
+def test_publishing_shuffles_by_partition_only_once(spark, sf, monkeypatch):
+    """What is written is the gathered trips as they are, and the session's settings come back."""
+    hints = []
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, name, *by: hints.append((name, "pickup_zone" in df.columns)) or hint(df, name, *by))
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    jobs.materialize_trips(spark, sf)
+    assert hints == [("rebalance", False)]
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == size
