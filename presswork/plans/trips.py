@@ -104,8 +104,8 @@ def refresh_trips_partitions(
     feeds = [read_declared(spark, source_dir, n) for n in ("yellow_trips", "green_trips")]
     lookups = [read_declared(spark, source_dir, n) for n in LOOKUPS]
     day = lambda d: F.lit(d).cast("timestamp_ntz")
-    deliver = lambda when: ops.unified_trips(*(feed.where(when) for feed in feeds), *lookups)
-    publish(deliver(F.col("pickup_datetime") < day(first_until)), "reports", name, partition_by=ops.PARTITION_COLUMNS)
+    deliver = lambda when, gathered=False: ops.unified_trips(*(feed.where(when) for feed in feeds), *lookups, gathered=gathered)
+    publish_gathered(deliver(F.col("pickup_datetime") < day(first_until), gathered=True), name)
     table = f"reports.{name}"
     rewritten = add_trips(table, deliver(F.col("pickup_datetime") >= day(second_from))).withColumn("rewritten", F.lit(True))
     counts = spark.table(table).groupBy(*ops.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("trip_count"))

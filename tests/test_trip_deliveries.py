@@ -63,3 +63,12 @@ def test_a_new_partition_is_readable(spark, sf, table):
     new = spark.table(table).limit(1).withColumn("trip_year", F.lit(2031)).withColumn("pickup_datetime", F.expr("timestamp_ntz'2031-01-01 00:00:00'"))
     trips.add_trips(table, new)
     assert spark.table(table).where("trip_year = 2031").count() == 1
+
+
+def test_first_delivery_is_gathered_before_it_is_labelled(spark, sf, monkeypatch):
+    """Only the few partitions written again are shuffled with their labels."""
+    labelled = []
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, name, *by: labelled.append("pickup_zone" in df.columns) or hint(df, name, *by))
+    trips.refresh_trips_partitions(spark, sf, name="delivered_gathered")
+    assert labelled == [False, True]
